@@ -126,3 +126,81 @@ def attrition(spark, folder):
 
 def improvement_by_drug(spark, folder):
     return C.improvement_by_drug(_cohort(spark, folder))
+
+
+# Quality ----------------------------------------------------------------------------------------
+
+def _findings(spark, folder, with_examples=True):
+    from cohortlens.operators import quality as Qa
+    return Qa.findings(_raw(spark, folder), STUDY, with_examples=with_examples)
+
+
+def _rule(rule):
+    def run(spark, folder):
+        from cohortlens.operators import quality as Qa
+        return Qa.rule_rows(_findings(spark, folder, with_examples=False), rule)
+    run.__name__ = f"qc_{rule}"
+    run.__doc__ = f"Graded findings of the {rule} rule on the raw extract."
+    return run
+
+
+qc_missing_patient_id = _rule("missing_patient_id")
+qc_missing_birth_date = _rule("missing_birth_date")
+qc_missing_sex = _rule("missing_sex")
+qc_duplicate_records = _rule("duplicate_records")
+qc_orphan_encounters = _rule("orphan_encounters")
+qc_unparseable_dates = _rule("unparseable_dates")
+qc_treatment_before_diagnosis = _rule("treatment_before_diagnosis")
+qc_diagnosis_before_birth = _rule("diagnosis_before_birth")
+qc_va_out_of_range = _rule("va_out_of_range")
+qc_followup_beyond_cutoff = _rule("followup_beyond_data_cutoff")
+qc_implausible_age = _rule("implausible_age")
+
+
+def qc_schema_drift(spark, folder):
+    return _findings(spark, folder, with_examples=False).where("rule = 'schema_drift'").drop("examples")
+
+
+def qc_findings(spark, folder):
+    return _findings(spark, folder)
+
+
+def qc_examples(spark, folder):
+    return _findings(spark, folder).select("rule", "table_name", "examples")
+
+
+def qc_gate(spark, folder):
+    from cohortlens.operators import quality as Qa
+    return Qa.gate(_findings(spark, folder, with_examples=False))
+
+
+def delivery_quality(spark, folder):
+    from cohortlens.operators import quality as Qa
+    return Qa.delivery_quality(_raw(spark, folder), STUDY)
+
+
+# Standardisation maps --------------------------------------------------------------------------
+
+def standardize_dates(spark, folder):
+    from cohortlens.operators import standardization as Z
+    return Z.date_map(_raw(spark, folder))
+
+
+def standardize_codes(spark, folder):
+    from cohortlens.operators import standardization as Z
+    return Z.code_map(read_table(spark, folder, "diagnoses"), STUDY)
+
+
+def standardize_sex(spark, folder):
+    from cohortlens.operators import standardization as Z
+    return Z.sex_map(read_table(spark, folder, "patients"))
+
+
+def standardize_acuity(spark, folder):
+    from cohortlens.operators import standardization as Z
+    return Z.acuity_map(read_table(spark, folder, "visual_acuity"))
+
+
+def acuity_letters(spark, folder):
+    from cohortlens.operators import standardization as Z
+    return Z.letters_map(read_table(spark, folder, "visual_acuity"))

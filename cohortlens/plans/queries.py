@@ -204,3 +204,77 @@ def standardize_acuity(spark, folder):
 def acuity_letters(spark, folder):
     from cohortlens.operators import standardization as Z
     return Z.letters_map(read_table(spark, folder, "visual_acuity"))
+
+
+# Estimation -------------------------------------------------------------------------------------
+
+def _enriched(spark, folder, study=STUDY):
+    return materialize(C.enrich_cohort(_cohort(spark, folder, study), study), "cohort")
+
+
+def _design(spark, folder, study=STUDY):
+    from cohortlens.operators import design as D
+    return D.build_design(_enriched(spark, folder, study), study)
+
+
+def analysis_design(spark, folder):
+    from cohortlens.operators import design as D
+    return D.design_long(_design(spark, folder), STUDY)
+
+
+def table_one(spark, folder):
+    from cohortlens.operators import effects as E
+    return E.table_one(_design(spark, folder))
+
+
+def _effect(fn_name):
+    def run(spark, folder):
+        from cohortlens.operators import effects as E
+        return getattr(E, fn_name)(_design(spark, folder), STUDY)
+    run.__name__ = fn_name
+    run.__doc__ = f"The {fn_name.replace('_', ' ')} of the default study, from the analysis design."
+    return run
+
+
+crude_odds_ratio = _effect("crude_odds_ratio")
+adjusted_odds_ratio = _effect("adjusted_odds_ratio")
+direct_effect = _effect("direct_effect")
+g_computation = _effect("g_computation")
+profile_intervals = _effect("profile_intervals")
+propensity_score = _effect("propensity_score")
+iptw_weights = _effect("iptw_weights")
+weight_cap_approx = _effect("weight_cap_approx")
+smd_balance = _effect("smd_balance")
+balance_table = _effect("balance_table")
+iptw_odds_ratio = _effect("iptw_odds_ratio")
+
+
+def kaplan_meier(spark, folder):
+    from cohortlens.operators import survival as V
+    return V.kaplan_meier(_design(spark, folder))
+
+
+def cumulative_incidence(spark, folder):
+    from cohortlens.operators import survival as V
+    return V.cumulative_incidence(V.kaplan_meier(_design(spark, folder)), STUDY)
+
+
+def risk_table(spark, folder):
+    from cohortlens.operators import survival as V
+    return V.risk_table(_design(spark, folder), STUDY)
+
+
+def _cox(fn_name):
+    def run(spark, folder):
+        from cohortlens.operators import cox as X
+        return getattr(X, fn_name)(_design(spark, folder), STUDY)
+    run.__name__ = fn_name
+    run.__doc__ = f"The {fn_name.replace('_', ' ')} of the Cox model of the default study."
+    return run
+
+
+cox_hazard_ratio = _cox("cox_hazard_ratio")
+cox_term_table = _cox("cox_term_table")
+cox_model_tests = _cox("cox_model_tests")
+ph_assumption_test = _cox("ph_assumption_test")
+schoenfeld_residuals = _cox("schoenfeld_residuals")

@@ -14,64 +14,74 @@ from cohortlens.operators.joins import keep_first, skew_safe_join
 from cohortlens.study import DATE_COLUMNS, Study
 
 
-def curate_patients(patients: DataFrame) -> DataFrame:
-    """One row per distinct raw patient id (exact text), from its first delivered row."""
-    first = keep_first(patients.select("patient_id", "birth_date", "sex", "race", "site_id", "row_no"),
-                       ["patient_id"])
-    return first.select("patient_id", S.parse_date("birth_date").alias("birth_date"),
+def curate_patients(patients: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct raw patient id (exact text), from its first delivered row.
+
+    ``scope`` adds key columns (such as delivery_id) so each scope value is curated on its own.
+    """
+    first = keep_first(patients.select(*scope, "patient_id", "birth_date", "sex", "race", "site_id", "row_no"),
+                       [*scope, "patient_id"])
+    return first.select(*scope, "patient_id", S.parse_date("birth_date").alias("birth_date"),
                         S.normalize_sex("sex").alias("sex"), "race", "site_id")
 
 
-def known_patient_ids(curated_patients: DataFrame) -> DataFrame:
+def known_patient_ids(curated_patients: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Patient ids a child row may match: exact text, never null or blank."""
-    return curated_patients.select("patient_id").where(~S.is_blank("patient_id"))
+    return curated_patients.select(*scope, "patient_id").where(~S.is_blank("patient_id"))
 
 
-def keep_known(child: DataFrame, curated_patients: DataFrame, study: Study, how: str = "left_semi") -> DataFrame:
+def keep_known(child: DataFrame, curated_patients: DataFrame, study: Study, how: str = "left_semi",
+               scope: tuple[str, ...] = ()) -> DataFrame:
     """Child rows whose patient id matches a curated patient (``left_anti`` gives the orphans)."""
-    return skew_safe_join(child, known_patient_ids(curated_patients), "patient_id", how, study.heavy_key_rows)
+    return skew_safe_join(child, known_patient_ids(curated_patients, scope), [*scope, "patient_id"], how,
+                          study.heavy_key_rows)
 
 
-def curate_diagnoses(diagnoses: DataFrame, curated_patients: DataFrame, study: Study) -> DataFrame:
-    typed = diagnoses.select("patient_id", S.normalize_code("diagnosis_code").alias("diagnosis_code"),
+def curate_diagnoses(diagnoses: DataFrame, curated_patients: DataFrame, study: Study,
+                     scope: tuple[str, ...] = ()) -> DataFrame:
+    typed = diagnoses.select(*scope, "patient_id", S.normalize_code("diagnosis_code").alias("diagnosis_code"),
                              S.parse_date("diagnosis_date").alias("diagnosis_date"), "site_id", "row_no")
-    kept = keep_known(typed, curated_patients, study).where(
+    kept = keep_known(typed, curated_patients, study, scope=scope).where(
         F.col("diagnosis_code").isNotNull() & F.col("diagnosis_date").isNotNull())
-    return keep_first(kept, ["patient_id", "diagnosis_code", "diagnosis_date"]).drop("row_no")
+    return keep_first(kept, [*scope, "patient_id", "diagnosis_code", "diagnosis_date"]).drop("row_no")
 
 
-def _typed_encounters(encounters: DataFrame) -> DataFrame:
-    return encounters.select("row_no", "encounter_id", "patient_id", S.parse_date("encounter_date").alias("encounter_date"),
+def _typed_encounters(encounters: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    return encounters.select(*scope, "row_no", "encounter_id", "patient_id", S.parse_date("encounter_date").alias("encounter_date"),
                              "encounter_type", "site_id")
 
 
-def curate_encounters(encounters: DataFrame, curated_patients: DataFrame, study: Study) -> DataFrame:
-    kept = keep_known(_typed_encounters(encounters), curated_patients, study).where(F.col("encounter_date").isNotNull())
-    return keep_first(kept, ["encounter_id"]).select(
-        "encounter_id", "patient_id", "encounter_date", "encounter_type", "site_id")
+def curate_encounters(encounters: DataFrame, curated_patients: DataFrame, study: Study,
+                      scope: tuple[str, ...] = ()) -> DataFrame:
+    kept = keep_known(_typed_encounters(encounters, scope), curated_patients, study, scope=scope).where(
+        F.col("encounter_date").isNotNull())
+    return keep_first(kept, [*scope, "encounter_id"]).select(
+        *scope, "encounter_id", "patient_id", "encounter_date", "encounter_type", "site_id")
 
 
-def curate_injections(injections: DataFrame, curated_patients: DataFrame, study: Study) -> DataFrame:
+def curate_injections(injections: DataFrame, curated_patients: DataFrame, study: Study,
+                      scope: tuple[str, ...] = ()) -> DataFrame:
     lot = F.col("lot_number") if "lot_number" in injections.columns else F.lit(None).cast("string")
-    typed = injections.select("patient_id", S.clean_medication("medication").alias("medication"),
+    typed = injections.select(*scope, "patient_id", S.clean_medication("medication").alias("medication"),
                               S.parse_date("injection_date").alias("injection_date"), "eye", "site_id",
                               lot.alias("lot_number"), "row_no")
-    kept = keep_known(typed, curated_patients, study).where(F.col("injection_date").isNotNull())
-    return keep_first(kept, ["patient_id", "medication", "injection_date", "eye"]).drop("row_no")
+    kept = keep_known(typed, curated_patients, study, scope=scope).where(F.col("injection_date").isNotNull())
+    return keep_first(kept, [*scope, "patient_id", "medication", "injection_date", "eye"]).drop("row_no")
 
 
-def _typed_acuity(visual_acuity: DataFrame) -> DataFrame:
-    return visual_acuity.select("patient_id", S.parse_date("measurement_date").alias("measurement_date"), "eye",
+def _typed_acuity(visual_acuity: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    return visual_acuity.select(*scope, "patient_id", S.parse_date("measurement_date").alias("measurement_date"), "eye",
                                 "va_snellen", S.snellen_to_logmar("va_snellen").alias("logmar"), "site_id", "row_no")
 
 
-def curate_acuity(visual_acuity: DataFrame, curated_patients: DataFrame, study: Study) -> DataFrame:
-    kept = keep_known(_typed_acuity(visual_acuity), curated_patients, study)
+def curate_acuity(visual_acuity: DataFrame, curated_patients: DataFrame, study: Study,
+                  scope: tuple[str, ...] = ()) -> DataFrame:
+    kept = keep_known(_typed_acuity(visual_acuity, scope), curated_patients, study, scope=scope)
     plausible = F.col("logmar").between(study.logmar_min, study.logmar_max)
     nulled = kept.withColumn("logmar", F.when(plausible, F.col("logmar")))
     dated = nulled.where(F.col("measurement_date").isNotNull())
-    return keep_first(dated, ["patient_id", "measurement_date", "eye"]).select(
-        "patient_id", "measurement_date", "eye", "va_snellen", "logmar", "site_id")
+    return keep_first(dated, [*scope, "patient_id", "measurement_date", "eye"]).select(
+        *scope, "patient_id", "measurement_date", "eye", "va_snellen", "logmar", "site_id")
 
 
 def quarantine_orphans(child: DataFrame, curated_patients: DataFrame, study: Study, table: str = "encounters") -> DataFrame:
@@ -85,15 +95,15 @@ def quarantine_orphans(child: DataFrame, curated_patients: DataFrame, study: Stu
     return keep_known(typed, curated_patients, study, how="left_anti")
 
 
-def curate_all(tables: dict[str, DataFrame], study: Study) -> dict[str, DataFrame]:
-    """The five curated tables, keyed by curated table name."""
-    patients = curate_patients(tables["patients"])
+def curate_all(tables: dict[str, DataFrame], study: Study, scope: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The five curated tables, keyed by curated table name (each scope value curated on its own)."""
+    patients = curate_patients(tables["patients"], scope)
     return {
         "patients": patients,
-        "encounters": curate_encounters(tables["encounters"], patients, study),
-        "diagnoses": curate_diagnoses(tables["diagnoses"], patients, study),
-        "injections": curate_injections(tables["injections"], patients, study),
-        "visual_acuity": curate_acuity(tables["visual_acuity"], patients, study),
+        "encounters": curate_encounters(tables["encounters"], patients, study, scope),
+        "diagnoses": curate_diagnoses(tables["diagnoses"], patients, study, scope),
+        "injections": curate_injections(tables["injections"], patients, study, scope),
+        "visual_acuity": curate_acuity(tables["visual_acuity"], patients, study, scope),
     }
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import cohort as C
 from cohortlens.operators import curate as K
 from cohortlens.session import materialize
-from cohortlens.sources.extract import read_extract, read_table
+from cohortlens.sources.extract import read_extract as load_extract, read_table
 from cohortlens.study import Study
 
 STUDY = Study()
 
 
 def _raw(spark: SparkSession, folder: str, tables=("patients", "encounters", "diagnoses", "injections", "visual_acuity")):
-    return read_extract(spark, folder, tables)
+    return load_extract(spark, folder, tables)
 
 
 def _curated(spark, folder, study=STUDY):
@@ -278,3 +278,97 @@ cox_term_table = _cox("cox_term_table")
 cox_model_tests = _cox("cox_model_tests")
 ph_assumption_test = _cox("ph_assumption_test")
 schoenfeld_residuals = _cox("schoenfeld_residuals")
+
+
+# Intake, storage layers and jobs ----------------------------------------------------------------
+
+def _work(spark, label):
+    from cohortlens.session import new_work_dir
+    return new_work_dir(spark, label)
+
+
+def read_extract(spark, folder):
+    from cohortlens.sources.extract import profile_extract
+    return profile_extract(_raw(spark, folder))
+
+
+def land_raw(spark, folder):
+    from cohortlens.sources.extract import land_raw as land
+    return land(spark, _raw(spark, folder), _work(spark, "raw"))
+
+
+def table_preflight(spark, folder):
+    from cohortlens.operators.intake import table_preflight as pre
+    return pre(spark, _raw(spark, folder))
+
+
+def file_preflight(spark, folder):
+    from cohortlens.operators.intake import file_preflight as pre
+    return pre(read_table(spark, folder, "landing_files"), _raw(spark, folder), STUDY)
+
+
+def delivery_gate(spark, folder):
+    from cohortlens.operators.intake import delivery_gate as gate
+    return gate(read_table(spark, folder, "landing_files"), _raw(spark, folder), STUDY)
+
+
+def write_curated(spark, folder):
+    from cohortlens.sources import layers as L
+    return L.write_curated(_curated(spark, folder), _work(spark, "layers"))
+
+
+def read_curated(spark, folder):
+    from cohortlens.sources import layers as L
+    root = _work(spark, "layers")
+    L.write_curated(_curated(spark, folder), root)
+    return L.profile_curated(L.read_curated(spark, root))
+
+
+def publish_cohort(spark, folder):
+    from cohortlens.sources import layers as L
+    return L.publish_cohort(_enriched(spark, folder), _work(spark, "layers"), STUDY)
+
+
+def study_run(spark, folder):
+    from cohortlens.plans.study_run import run_study
+    return run_study(spark, _raw(spark, folder), _work(spark, "run"), STUDY)
+
+
+def write_reports(spark, folder):
+    from cohortlens.plans.study_run import report_counts
+    return report_counts(spark, _raw(spark, folder), _work(spark, "run"), STUDY)
+
+
+def run_audit(spark, folder):
+    from cohortlens.plans.study_run import audit_of_run
+    return audit_of_run(spark, _raw(spark, folder), _work(spark, "run"), STUDY)
+
+
+def validate_transform(spark, folder):
+    from cohortlens.plans.study_run import validate_transform as job
+    return job(spark, _raw(spark, folder), _work(spark, "run"), STUDY)
+
+
+def cohort_analyze(spark, folder):
+    from cohortlens.plans.study_run import cohort_analyze as job
+    from cohortlens.sources import layers as L
+    root = _work(spark, "run")
+    L.write_curated(_curated(spark, folder), root)
+    return job(spark, root, STUDY)
+
+
+def gated_arrivals(spark, folder):
+    from cohortlens.streaming.arrivals import run_arrivals
+    root = _work(spark, "arrivals")
+    return run_arrivals(spark, f"{folder.rstrip('/')}/landing_files.parquet", _raw(spark, folder), f"{root}/out", STUDY,
+                        f"{root}/checkpoint")
+
+
+def secondary_analysis(spark, folder):
+    from cohortlens.operators.secondary import secondary_analysis as second
+    return second(_design(spark, folder), STUDY)
+
+
+def cox_concordance(spark, folder):
+    from cohortlens.operators.concordance import cox_concordance as conc
+    return conc(_design(spark, folder), STUDY)

@@ -20,10 +20,13 @@ SESSION_DEFAULTS = {
 }
 
 
-def get_session(master: str | None = None, app: str = "cohortlens", shuffle_partitions: int | None = None) -> SparkSession:
+def get_session(master: str | None = None, app: str = "cohortlens", shuffle_partitions: int | None = None,
+                driver_memory: str | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)
     if shuffle_partitions:

@@ -64,7 +64,8 @@ def concordance_counts(scores: DataFrame, cells_per_bucket: int = 50_000, max_bu
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = sorted(set(cells.approxQuantile("r", probs, rel_error))) if probs else []
     splits = [-float("inf"), *bounds, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="r", outputCol="b").transform(cells)
+    bucketed = (Bucketizer(splits=splits, inputCol="r", outputCol="b").transform(cells) if bounds
+                else cells.withColumn("b", F.lit(0.0)))
     hist = bucketed.groupBy("b", "t").agg(F.sum("n").alias("n"), F.sum("n_ev").alias("n_ev")).collect()
     B, days = len(splits) - 1, sorted({int(h["t"]) for h in hist})
     if not days:

@@ -153,15 +153,26 @@ def _counts(tables, flags, scope) -> DataFrame:
 
 
 def _examples(tables, flags, scope, limit: int = 5) -> DataFrame:
-    """First ``limit`` flagged rows per finding in file order, as raw text of the example column."""
+    """First ``limit`` flagged rows per finding in file order, as raw text of the example column.
+
+    One pass per table: every flagged row is emitted once per finding it trips, tagged with that
+    finding, and a single top-``limit`` window (reduced per partition before the shuffle) picks
+    the earliest rows of every finding together.
+    """
     parts = []
-    for rule, _tier, label, t, ex in FINDINGS:
-        if ex is None or rule in ("duplicate_records", "schema_drift"):
+    for t, ff in flags.items():
+        tagged = []
+        for rule, _tier, label, src, ex in FINDINGS:
+            if src != t or ex is None or rule in ("duplicate_records", "schema_drift"):
+                continue
+            tagged.append(F.when(F.col(f"`{_finding_id(rule, label)}`"),
+                                 F.struct(F.lit(rule).alias("rule"), F.lit(label).alias("table_name"),
+                                          F.col(ex).cast("string").alias("value"))))
+        if not tagged:
             continue
-        ff = flags[t]
-        parts.append(ff.where(F.col(f"`{_finding_id(rule, label)}`")).select(
-            *scope, F.lit(rule).alias("rule"), F.lit(label).alias("table_name"), "row_no",
-            F.col(ex).cast("string").alias("value")))
+        hits = F.filter(F.array(*tagged), lambda x: x.isNotNull())
+        parts.append(ff.select(*scope, "row_no", F.explode(hits).alias("h")).select(
+            *scope, "h.rule", "h.table_name", "row_no", "h.value"))
     for t, keys in DUPLICATE_KEYS.items():
         df = tables[t]
         # Later occurrences of a key; the window keeps at most limit + 1 rows per key before the shuffle.

@@ -1,8 +1,8 @@
 """Join and deduplication helpers that stay linear when one key holds a large share of the rows.
 
 A registry extract has hot keys (a placeholder patient can hold a tenth of all visits or more). A plain
-hash join sends every row of a key to one task, so these helpers route the few heavy keys through a
-broadcast side path, bounded by construction, and every other key through the ordinary shuffle.
+hash join sends every row of a key to one task, so the join helper salts the few heavy keys across
+several tasks and repeats their few partner rows, leaving every other key on the ordinary shuffle.
 """
 
 from __future__ import annotations
@@ -12,30 +12,47 @@ from pyspark.sql import functions as F
 
 
 def heavy_keys(df: DataFrame, on: list[str], min_rows: int) -> DataFrame:
-    """Keys of ``df`` holding at least ``min_rows`` rows.
+    """Keys of ``df`` holding at least ``min_rows`` rows, with the number of salts each needs.
 
     The result has at most ``rows(df) / min_rows`` rows, which is what makes broadcasting it safe.
-    The count is a partial (map-side) aggregation, so the hot key itself is cheap to find.
+    The count is a partial (map-side) aggregation over the key columns only, so the hot key itself
+    is cheap to find. A null key counts as a key here: its rows never match but would still
+    share one shuffle partition.
     """
-    return df.groupBy(*on).count().where(F.col("count") >= F.lit(min_rows)).select(*on)
+    counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= F.lit(min_rows)).select(
+        *on, F.ceil(F.col("_n") / F.lit(min_rows)).cast("int").alias("_salts"))
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
                    min_rows: int | None = 1_000_000) -> DataFrame:
-    """Join ``big`` to ``small`` (unique on ``on``) without letting a hot key land in one task.
+    """Join ``big`` to ``small`` on ``on`` so that no key sends more than about ``min_rows`` rows of
+    ``big`` to one task.
 
-    Rows of heavy keys join a broadcast copy of their ``small`` rows (at most one per heavy key);
-    the rest use a normal shuffle join. ``how`` is inner, left, left_semi or left_anti. With
-    ``min_rows=None`` this is a plain join left to adaptive execution.
+    Rows of a hot key get a salt from a hash of the row, spread over ceil(rows / min_rows) values;
+    the ``small`` rows of that key are repeated once per salt. Every ``big`` row still meets every
+    ``small`` row of its key exactly once, so inner, left, left_semi and left_anti joins keep their
+    meaning, and ``big`` is scanned once for the join. With ``min_rows=None`` this is a plain join
+    left to adaptive execution.
     """
     on = [on] if isinstance(on, str) else list(on)
     if min_rows is None:
         return big.join(small, on, how)
-    hot = F.broadcast(heavy_keys(big, on, min_rows))
-    big_hot = big.join(hot, on, "left_semi")
-    big_cold = big.join(hot, on, "left_anti")
-    small_hot = F.broadcast(small.join(hot, on, "left_semi"))
-    return big_hot.join(small_hot, on, how).unionByName(big_cold.join(small, on, how))
+    hot = heavy_keys(big, on, min_rows)
+    hot_b = F.broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in on], "_salts"))
+    match = None
+    for k in on:
+        c = big[k].eqNullSafe(F.col(f"_hot_{k}"))
+        match = c if match is None else match & c
+    salted = big.join(hot_b, match, "left")
+    salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_salts")).cast("int"))
+    big_s = salted.withColumn("_salt", salt).drop("_salts", *[f"_hot_{k}" for k in on])
+    small_s = (small.join(F.broadcast(hot), on, "left")
+               .withColumn("_salt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
+                                              .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
+               .drop("_salts"))
+    return big_s.join(small_s, [*on, "_salt"], how).drop("_salt")
 
 
 def keep_first(df: DataFrame, keys: list[str], order_col: str = "row_no") -> DataFrame:

@@ -92,8 +92,8 @@ class Study:
             "implausible_age": RuleThresholds(0.0, 0.001),
         }
     )
-    # Rows of one join key above which a join routes that key through a broadcast side path
-    # instead of the hash shuffle, so a hot key never lands in a single task.
+    # Rows of one join key above which a join salts that key over several tasks (about this many
+    # rows each), so a hot key never lands in a single task.
     heavy_key_rows: int = 1_000_000
     # Minimum rows a landed data file must hold unless its sample is full.
     preflight_min_rows: int = 10

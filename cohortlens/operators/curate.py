@@ -95,16 +95,22 @@ def quarantine_orphans(child: DataFrame, curated_patients: DataFrame, study: Stu
     return keep_known(typed, curated_patients, study, how="left_anti")
 
 
-def curate_all(tables: dict[str, DataFrame], study: Study, scope: tuple[str, ...] = ()) -> dict[str, DataFrame]:
-    """The five curated tables, keyed by curated table name (each scope value curated on its own)."""
-    patients = curate_patients(tables["patients"], scope)
-    return {
-        "patients": patients,
-        "encounters": curate_encounters(tables["encounters"], patients, study, scope),
-        "diagnoses": curate_diagnoses(tables["diagnoses"], patients, study, scope),
-        "injections": curate_injections(tables["injections"], patients, study, scope),
-        "visual_acuity": curate_acuity(tables["visual_acuity"], patients, study, scope),
-    }
+def curate_all(tables: dict[str, DataFrame], study: Study, scope: tuple[str, ...] = (),
+               persist=None) -> dict[str, DataFrame]:
+    """The curated tables of those given (patients is required), each scope value curated on its own.
+
+    ``persist`` (such as ``session.materialize``) is applied to every curated table; the patients
+    table is persisted first, so the four child tables match against it instead of recomputing it.
+    """
+    keep = persist or (lambda df, label=None: df)
+    patients = keep(curate_patients(tables["patients"], scope), "curated-patients")
+    steps = {"encounters": curate_encounters, "diagnoses": curate_diagnoses, "injections": curate_injections,
+             "visual_acuity": curate_acuity}
+    out = {"patients": patients}
+    for name, step in steps.items():
+        if name in tables:
+            out[name] = step(tables[name], patients, study, scope)
+    return {k: v if k == "patients" else keep(v, f"curated-{k}") for k, v in out.items()}
 
 
 def curation_stats(tables: dict[str, DataFrame], study: Study, curated: dict[str, DataFrame] | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ several tasks and repeats their few partner rows, leaving every other key on the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def heavy_keys(df: DataFrame, on: list[str], min_rows: int) -> DataFrame:
@@ -38,15 +39,26 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: str | list[str], how: s
     on = [on] if isinstance(on, str) else list(on)
     if min_rows is None:
         return big.join(small, on, how)
-    hot = heavy_keys(big, on, min_rows)
+    # The hot keys are found first (one pass over the key columns). There are at most
+    # rows(big) / min_rows of them, so they are brought back and broadcast as a literal table;
+    # with none, the join is a plain shuffle join.
+    hot_rows = heavy_keys(big, on, min_rows).collect()
+    if not hot_rows:
+        return big.join(small, on, how)
+    spark = big.sparkSession
+    key_fields = [f for f in big.schema.fields if f.name in on]
+    hot = spark.createDataFrame([tuple(r[k] for k in on) + (r["_salts"],) for r in hot_rows],
+                                StructType([*key_fields, StructField("_salts", IntegerType())]))
     hot_b = F.broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in on], "_salts"))
     match = None
     for k in on:
         c = big[k].eqNullSafe(F.col(f"_hot_{k}"))
         match = c if match is None else match & c
     salted = big.join(hot_b, match, "left")
+    spread = [F.col(c) for c in ("row_no", *on) if c in big.columns] if "row_no" in big.columns \
+        else [F.col(c) for c in big.columns]
     salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_salts")).cast("int"))
+        F.pmod(F.xxhash64(*spread), F.col("_salts")).cast("int"))
     big_s = salted.withColumn("_salt", salt).drop("_salts", *[f"_hot_{k}" for k in on])
     small_s = (small.join(F.broadcast(hot), on, "left")
                .withColumn("_salt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
@@ -58,12 +70,13 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: str | list[str], how: s
 def keep_first(df: DataFrame, keys: list[str], order_col: str = "row_no") -> DataFrame:
     """One row per ``keys`` (nulls equal), the row with the smallest ``order_col``.
 
-    Written as a grouped ``min_by`` so duplicates collapse map-side before the shuffle: a key with
-    millions of copies costs one row per input partition, not one task holding them all.
+    Written as ``row_number() = 1``, which Spark plans as a top-1 per key inside every input
+    partition before the shuffle and again after it: a key with millions of copies sends one row
+    per input partition, never all of them to one task. Rows sharing the smallest ordinal are
+    copies, so which of them is kept does not matter.
     """
-    others = [c for c in df.columns if c not in keys]
-    picked = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order_col)).alias("_first")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col))
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def null_safe_key(*cols: str) -> list[Column]:

@@ -22,12 +22,16 @@ def _raw(spark: SparkSession, folder: str, tables=("patients", "encounters", "di
     return load_extract(spark, folder, tables)
 
 
-def _curated(spark, folder, study=STUDY):
-    return {k: materialize(v) for k, v in K.curate_all(_raw(spark, folder), study).items()}
+# The tables the cohort is built from (visits are not part of it).
+COHORT_TABLES = ("patients", "diagnoses", "injections", "visual_acuity")
+
+
+def _curated(spark, folder, study=STUDY, tables=("patients", "encounters", "diagnoses", "injections", "visual_acuity")):
+    return K.curate_all(_raw(spark, folder, tables), study, persist=materialize)
 
 
 def _parts(spark, folder, study=STUDY):
-    return C.cohort_parts(_curated(spark, folder, study), study)
+    return C.cohort_parts(_curated(spark, folder, study, COHORT_TABLES), study)
 
 
 def _cohort(spark, folder, study=STUDY):
@@ -41,19 +45,19 @@ def curate_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_diagnoses(spark, folder):
-    return _curated(spark, folder)["diagnoses"]
+    return _curated(spark, folder, STUDY, ("patients", "diagnoses"))["diagnoses"]
 
 
 def curate_encounters(spark, folder):
-    return _curated(spark, folder)["encounters"]
+    return _curated(spark, folder, STUDY, ("patients", "encounters"))["encounters"]
 
 
 def curate_injections(spark, folder):
-    return _curated(spark, folder)["injections"]
+    return _curated(spark, folder, STUDY, ("patients", "injections"))["injections"]
 
 
 def curate_acuity(spark, folder):
-    return _curated(spark, folder)["visual_acuity"]
+    return _curated(spark, folder, STUDY, ("patients", "visual_acuity"))["visual_acuity"]
 
 
 def quarantine_orphans(spark, folder):
@@ -120,7 +124,7 @@ def age_band(spark, folder):
 
 
 def attrition(spark, folder):
-    curated = _curated(spark, folder)
+    curated = _curated(spark, folder, STUDY, COHORT_TABLES)
     return C.attrition(curated, C.build_cohort(curated, STUDY), STUDY)
 
 

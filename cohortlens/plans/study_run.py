@@ -48,7 +48,7 @@ def validate_and_curate(spark: SparkSession, tables: dict[str, DataFrame], root:
     out["gate"] = verdict
     if verdict == "FAIL":
         return out
-    curated = {k: materialize(v, f"curated-{k}") for k, v in K.curate_all(tables, study).items()}
+    curated = K.curate_all(tables, study, persist=materialize)
     written = L.write_curated(curated, root)
     cur_counts = _count_map(written.groupBy("table_name").agg(F.sum("n_rows").alias("n")), "table_name", "n")
     L.append_audit(L.audit_rows(spark, run_id, "curate", curated, cur_counts, study), root)

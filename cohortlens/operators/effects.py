@@ -284,7 +284,7 @@ def quasi_binomial_iptw(design: Design, study: Study) -> dict:
     the Pearson statistic (quasi-binomial), as a second analysis reports it."""
     ps = propensity_score(design, study).select("patient_id", "ps_raw")
     df = _stabilised(design.frame.join(ps, "patient_id"), "ps_raw").cache()
-    fit = fit_logistic(df, OUTCOME, ["exposed"], weight=F.col("weight_raw"))
+    fit = fit_logistic(df, OUTCOME, ["exposed"], weight="weight_raw")
     if not fit.converged:
         return {"odds_ratio": None}
     eta = linear_predictor(fit.terms, fit.coef)

@@ -13,6 +13,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +37,6 @@ def sigmoid(eta: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
-def _log1p_exp(eta: Column) -> Column:
-    # log(1 + e^eta) without overflow.
-    return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-
-
 @dataclass
 class LogitFit:
     terms: list[str]
@@ -70,31 +66,55 @@ class LogitFit:
                 "p_value": two_sided_normal_p(b / se) if se else None}
 
 
-def _step_sums(df: DataFrame, y: str, terms: list[str], beta, offset: Column | None, weight: Column | None):
-    eta = linear_predictor(terms, beta, offset)
-    p = sigmoid(eta)
-    w = weight if weight is not None else F.lit(1.0)
-    yv = F.col(f"`{y}`").cast("double")
+def _partial_sums(terms: list[str], beta: np.ndarray, y: str, offset: tuple[str, float] | None,
+                  weight: str | None):
+    """Per input partition: sum of weights, log-likelihood, gradient and information (NumPy)."""
+    k = len(terms)
+
+    def run(batches):
+        n, ll, g, h = 0.0, 0.0, np.zeros(k), np.zeros((k, k))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.column_stack([np.ones(len(pdf)) if t == INTERCEPT else pdf[t].to_numpy(dtype=float)
+                                 for t in terms]) if k else np.zeros((len(pdf), 0))
+            eta = X @ beta
+            if offset is not None:
+                eta = eta + pdf[offset[0]].to_numpy(dtype=float) * offset[1]
+            yv = pdf[y].to_numpy(dtype=float)
+            w = pdf[weight].to_numpy(dtype=float) if weight else np.ones(len(pdf))
+            p = 1.0 / (1.0 + np.exp(-eta))
+            n += w.sum()
+            ll += float(np.sum(w * (yv * eta - np.logaddexp(0.0, eta))))
+            g += X.T @ (w * (yv - p))
+            h += (X * (w * p * (1.0 - p))[:, None]).T @ X
+        yield pd.DataFrame({"v": [np.concatenate([[n, ll], g, h.ravel()]).tolist()]})
+
+    return run
+
+
+def _step_sums(df: DataFrame, y: str, terms: list[str], beta, offset: tuple[str, float] | None,
+               weight: str | None):
+    """One pass: partials per partition (NumPy inside the task), summed element-wise by Spark."""
     k = len(terms)
-    aggs = [F.sum(w).alias("n"), F.sum(w * (yv * eta - _log1p_exp(eta))).alias("ll")]
-    aggs += [F.sum(w * (yv - p) * _x(terms[i])).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(w * p * (F.lit(1.0) - p) * _x(terms[i]) * _x(terms[j])).alias(f"h{i}_{j}")
-             for i in range(k) for j in range(i, k)]
-    row = df.agg(*aggs).first()
-    g = np.array([row[f"g{i}"] or 0.0 for i in range(k)])
-    h = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            h[i, j] = h[j, i] = row[f"h{i}_{j}"] or 0.0
-    return float(row["ll"] or 0.0), g, h, float(row["n"] or 0.0)
-
-
-def fit_logistic(df: DataFrame, y: str, features: list[str], offset: Column | None = None,
-                 weight: Column | None = None, start=None, intercept: bool = True, max_iter: int = 50,
+    cols = list(dict.fromkeys([t for t in terms if t != INTERCEPT] + [y] + ([offset[0]] if offset else [])
+                              + ([weight] if weight else [])))
+    parts = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in cols]).mapInPandas(
+        _partial_sums(terms, np.asarray(beta, dtype=float), y, offset, weight), "v array<double>")
+    sums = parts.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect()
+    v = np.zeros(2 + k + k * k)
+    for r in sums:
+        v[r["i"]] = r["x"]
+    return float(v[1]), v[2:2 + k], v[2 + k:].reshape(k, k), float(v[0])
+
+
+def fit_logistic(df: DataFrame, y: str, features: list[str], offset: tuple[str, float] | None = None,
+                 weight: str | None = None, start=None, intercept: bool = True, max_iter: int = 50,
                  tol: float = 1e-10, max_abs_coef: float = 30.0) -> LogitFit:
-    """Fit P(y = 1) = sigmoid(b0 + b'x [+ offset]) by Newton-Raphson with step halving.
+    """Fit P(y = 1) = sigmoid(b0 + b'x [+ c * offset column]) by Newton-Raphson with step halving.
 
-    ``df`` should be cached: every step scans it once.
+    ``offset`` is (column, coefficient) and ``weight`` a weight column. ``df`` should be cached:
+    every step scans it once.
     """
     terms = ([INTERCEPT] if intercept else []) + list(features)
     k = len(terms)
@@ -139,11 +159,9 @@ def max_loglik_with_fixed(df: DataFrame, y: str, features: list[str], fixed: str
     The fixed term enters as an offset; its score is the derivative of the profile log-likelihood.
     """
     others = [f for f in features if f != fixed]
-    off = _x(fixed) * F.lit(float(value))
-    fit = fit_logistic(df, y, others, offset=off, start=start)
-    eta = linear_predictor(fit.terms, fit.coef, off)
-    score = df.agg(F.sum((F.col(f"`{y}`").cast("double") - sigmoid(eta)) * _x(fixed)).alias("s")).first()["s"]
-    return fit.loglik, float(score or 0.0), fit.coef
+    fit = fit_logistic(df, y, others, offset=(fixed, float(value)), start=start)
+    _ll, g, _h, _n = _step_sums(df, y, [*fit.terms, fixed], np.append(fit.coef, value), None, None)
+    return fit.loglik, float(g[-1]), fit.coef
 
 
 def profile_bounds(df: DataFrame, y: str, features: list[str], term: str, fit: LogitFit, crit: float = 3.841459,

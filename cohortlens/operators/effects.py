@@ -15,6 +15,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
                                StructType)
 
 from cohortlens.functions.distributions import two_sided_normal_p
+from cohortlens.functions.quantiles import exact_quantile
 from cohortlens.operators.design import Design, q
 from cohortlens.operators.glm import LogitFit, fit_logistic, linear_predictor, profile_bounds, sigmoid
 from cohortlens.study import Study
@@ -176,9 +177,13 @@ def _stabilised(ps: DataFrame, ps_col: str) -> DataFrame:
 
 
 def iptw_weights(design: Design, study: Study) -> DataFrame:
-    """Stabilised weights capped (never dropped) at their exact interpolated 99th percentile."""
-    w = _stabilised(propensity_score(design, study), "ps")
-    cap = w.agg(F.percentile("weight_raw", study.weight_cap_quantile).alias("cap")).first()["cap"]
+    """Stabilised weights capped (never dropped) at their exact interpolated 99th percentile.
+
+    The percentile is selected by narrowing brackets (``functions.quantiles``), so no task holds
+    every weight.
+    """
+    w = _stabilised(propensity_score(design, study), "ps").cache()
+    cap = exact_quantile(w, "weight_raw", study.weight_cap_quantile)
     return w.select("patient_id", "exposed", "ps", "weight_raw", F.lit(cap).cast("double").alias("cap"),
                     F.least(F.col("weight_raw"), F.lit(cap)).alias("iptw"))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions.distributions import chi2_sf
+from cohortlens.functions.quantiles import exact_quantile
 from cohortlens.operators import cox as X
 from cohortlens.operators import effects as E
 from cohortlens.operators import survival as V
@@ -149,12 +150,14 @@ def test_kaplan_meier_example(spark):
     assert risk[0] == 4 and risk[90] == 0
 
 
-def test_weight_cap_is_numpy_linear_quantile(spark):
+@pytest.mark.parametrize("max_rows", [200_000, 50])
+def test_weight_cap_is_numpy_linear_quantile(spark, max_rows):
     rng = np.random.default_rng(3)
-    w = rng.lognormal(0, 0.5, 501)
-    df = spark.createDataFrame([(float(x),) for x in w], "w double")
-    cap = df.agg(F.percentile("w", 0.99).alias("c")).first()["c"]
-    assert cap == pytest.approx(float(np.quantile(w, 0.99)), rel=1e-12)
+    w = np.concatenate([rng.lognormal(0, 0.5, 3001), np.full(40, 2.5)])   # with a block of ties
+    df = spark.createDataFrame([(float(x),) for x in w], "w double").repartition(6)
+    for q in (0.99, 0.5, 0.0, 1.0):
+        cap = exact_quantile(df, "w", q, max_rows=max_rows)
+        assert cap == pytest.approx(float(np.quantile(w, q)), rel=1e-12)
 
 
 def test_chi_square_tail():

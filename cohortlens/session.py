@@ -39,10 +39,13 @@ def get_session(master: str | None = None, app: str = "cohortlens", shuffle_part
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables (``spark.checkpoint.dir``).
 
-    Only when the session names none (local runs and tests) a fresh local folder is created and set.
+    Only a local session (tests, a laptop) that names none gets a fresh local folder; a cluster
+    session must name a shared one, since executors on other machines read what is written.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cohortlens-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

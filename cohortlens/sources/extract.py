@@ -60,10 +60,12 @@ def profile_extract(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_raw_csv(df: DataFrame, path: str) -> None:
-    """Write a table as headered CSV, values unchanged (white space kept, empty strings quoted)."""
+def write_raw_csv(df: DataFrame, path: str) -> str:
+    """Write a table as a new headered-CSV version at ``path``, values unchanged (white space kept,
+    empty strings quoted). Returns the version folder."""
+    from cohortlens.sources.versions import write_version
     text = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-    text.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    return write_version(text, path, fmt="csv", options=_CSV_WRITE)
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -80,8 +82,7 @@ def land_raw(spark: SparkSession, tables: dict[str, DataFrame], raw_root: str) -
     """
     rows = []
     for name, df in tables.items():
-        path = f"{raw_root.rstrip('/')}/{name}"
-        write_raw_csv(df, path)
+        path = write_raw_csv(df, f"{raw_root.rstrip('/')}/{name}")
         text_in = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
         landed = read_raw_csv(spark, path, df.columns)
         extra = landed.exceptAll(text_in)

@@ -3,6 +3,10 @@
 raw        headered CSV per table, values unchanged (see ``extract.land_raw``)
 curated    Parquet per table, partitioned by site_id, fully replaced on rebuild
 analytics  the published cohort per study id and version, as Parquet and as sorted CSV
+
+A rebuild never deletes: every write of a table goes to a new version folder, recorded in the
+table's append-only ``_versions`` log, and readers take the latest version. Replacing a table
+therefore drops vanished partitions from what is read while earlier copies stay on storage.
 results    per-run reports, one folder per run id, never rewritten
 metadata   the append-only run audit, quarantined rows and the latest-run pointer
 """
@@ -10,12 +14,14 @@ metadata   the append-only run audit, quarantined rows and the latest-run pointe
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from cohortlens.sources.extract import schema_fingerprint
+from cohortlens.sources.versions import current_version, write_version
 from cohortlens.study import DATE_COLUMNS, PROVENANCE_COLUMNS, Study
 
 # Curated schemas, declared so partition values such as "01" stay text and dates stay dates.
@@ -42,7 +48,7 @@ def layer(root: str, name: str, *parts: str) -> str:
 
 
 def write_curated(curated: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each curated table as Parquet partitioned by site_id, replacing the whole table.
+    """Write each curated table as a new Parquet version partitioned by site_id.
 
     A blank site becomes null so it lands in the null partition rather than disappearing.
     Returns rows written per table and site, counted from what was written.
@@ -50,9 +56,8 @@ def write_curated(curated: dict[str, DataFrame], root: str) -> DataFrame:
     spark = next(iter(curated.values())).sparkSession
     counts = None
     for name, df in curated.items():
-        path = layer(root, "curated", name)
         site = F.when(F.regexp_replace(F.col("site_id"), r"^\s+|\s+$", "") != "", F.col("site_id"))
-        df.withColumn("site_id", site).write.mode("overwrite").partitionBy("site_id").parquet(path)
+        write_version(df.withColumn("site_id", site), layer(root, "curated", name), partition_by="site_id")
         c = (read_curated_table(spark, root, name).groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("table_name"), "site_id", "n_rows"))
         counts = c if counts is None else counts.unionByName(c)
@@ -60,7 +65,7 @@ def write_curated(curated: dict[str, DataFrame], root: str) -> DataFrame:
 
 
 def read_curated_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(CURATED_SCHEMAS[name]).parquet(layer(root, "curated", name))
+    return spark.read.schema(CURATED_SCHEMAS[name]).parquet(current_version(spark, layer(root, "curated", name)))
 
 
 def read_curated(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -83,20 +88,21 @@ def profile_curated(curated: dict[str, DataFrame]) -> DataFrame:
 def publish_cohort(cohort: DataFrame, root: str, study: Study) -> DataFrame:
     """Save the enriched cohort for one study id and version as Parquet and as sorted headered CSV.
 
-    Both copies are written from one materialised frame, so they hold the same rows; the version
-    folder is replaced. Returns the rows read back from the Parquet copy.
+    Both copies are written from the saved Parquet, so they hold the same rows; each publication is
+    a new version of that study version. Returns the rows read back from the Parquet copy.
     """
     base = layer(root, "analytics", study.study_id, study.version)
-    cohort.write.mode("overwrite").parquet(f"{base}/parquet")
-    saved = cohort.sparkSession.read.parquet(f"{base}/parquet")
-    (saved.orderBy("patient_id").write.mode("overwrite").option("header", "true").option("emptyValue", '""')
-     .csv(f"{base}/csv"))
+    spark = cohort.sparkSession
+    folder = write_version(cohort, f"{base}/parquet")
+    saved = spark.read.parquet(folder)
+    write_version(saved.orderBy("patient_id"), f"{base}/csv", fmt="csv",
+                  options={"header": "true", "emptyValue": '""'})
     return saved
 
 
 def read_published_csv(spark: SparkSession, root: str, study: Study, schema: StructType) -> DataFrame:
     base = layer(root, "analytics", study.study_id, study.version)
-    return spark.read.schema(schema).option("header", "true").csv(f"{base}/csv")
+    return spark.read.schema(schema).option("header", "true").csv(current_version(spark, f"{base}/csv"))
 
 
 def write_report(df: DataFrame, root: str, run_id: str, report: str, fmt: str = "json") -> int:
@@ -132,7 +138,12 @@ def read_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_latest_run(spark: SparkSession, root: str, run_id: str, summary: dict) -> None:
-    """Point metadata/latest_run at this run (a one-row JSON, replaced on every run)."""
+    """Append this run to metadata/runs; the latest run is the one with the latest time."""
     doc = json.dumps({"run_id": run_id, **summary}, sort_keys=True, default=str)
-    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(
-        layer(root, "metadata", "latest_run"))
+    spark.createDataFrame([(time.time_ns(), run_id, doc)], "at bigint, run_id string, summary string").write.mode(
+        "append").parquet(layer(root, "metadata", "runs"))
+
+
+def latest_run(spark: SparkSession, root: str) -> str | None:
+    row = spark.read.parquet(layer(root, "metadata", "runs")).agg(F.max_by("run_id", "at").alias("r")).first()
+    return row["r"] if row else None

@@ -9,7 +9,7 @@ from cohortlens.operators import curate as K
 from cohortlens.plans.study_run import run_study, validate_transform
 from cohortlens.sources import layers as L
 from cohortlens.sources.extract import land_raw
-from cohortlens.streaming.arrivals import run_arrivals
+from cohortlens.streaming.arrivals import read_latest, run_arrivals
 from cohortlens.study import Study
 from tests.extracts import clean_two_patients
 
@@ -77,5 +77,5 @@ def test_streaming_intake_is_exactly_once_across_restarts(spark, root):
     ids = [r["delivery_id"] for r in first]
     assert len(ids) == len(set(ids))
     curated = {r["delivery_id"] for r in first if r["outcome"] == "curated"}
-    stored = spark.read.parquet(f"{out}/curated/patients").select("delivery_id").distinct().collect()
+    stored = read_latest(spark, f"{out}/curated/patients").select("delivery_id").distinct().collect()
     assert {r["delivery_id"] for r in stored} == curated

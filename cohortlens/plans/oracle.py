@@ -204,6 +204,63 @@ SELECT CAST(step_no AS INTEGER) AS step_no, step, n, prev - n AS excluded,
        CASE WHEN prev > 0 THEN round_even(100.0 * n / prev, 1) END AS pct_retained FROM l"""
 
 
+CURATION_STATS = f"""WITH {_CURATED},
+nulled AS (SELECT count(*) AS n FROM (
+             SELECT {logmar_of('va_snellen')} AS lm FROM visual_acuity WHERE patient_id IN (SELECT patient_id FROM known))
+           WHERE lm IS NOT NULL AND NOT (lm BETWEEN -0.3 AND 3.0)),
+c AS (SELECT 'patients' AS table_name, (SELECT count(*) FROM patients) AS rows_in, (SELECT count(*) FROM cp) AS rows_out
+      UNION ALL SELECT 'encounters', (SELECT count(*) FROM encounters), (SELECT count(*) FROM ce)
+      UNION ALL SELECT 'diagnoses', (SELECT count(*) FROM diagnoses), (SELECT count(*) FROM cd)
+      UNION ALL SELECT 'injections', (SELECT count(*) FROM injections), (SELECT count(*) FROM ci)
+      UNION ALL SELECT 'visual_acuity', (SELECT count(*) FROM visual_acuity), (SELECT count(*) FROM ca))
+SELECT table_name, 'rows_in' AS measure, rows_in AS value FROM c
+UNION ALL SELECT table_name, 'rows_out', rows_out FROM c
+UNION ALL SELECT 'patients', 'dropped_duplicates', rows_in - rows_out FROM c WHERE table_name = 'patients'
+UNION ALL SELECT table_name, 'dropped', rows_in - rows_out FROM c WHERE table_name IN ('diagnoses', 'injections')
+UNION ALL SELECT 'encounters', 'quarantined_orphans', count(*) FROM encounters
+          WHERE patient_id IS NULL OR patient_id NOT IN (SELECT patient_id FROM known)
+UNION ALL SELECT 'visual_acuity', 'nulled_implausible', n FROM nulled"""
+
+# The analysis set: cohort rows with the site tertile and every covariate present.
+_ANALYSIS = f"""{_COHORT},
+sites AS (SELECT site_id, count(*) AS n_patients FROM cohort GROUP BY site_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY n_patients, site_id) - 1 AS position, count(*) OVER () AS k FROM sites),
+tert AS (SELECT site_id, CASE WHEN position < k // 3 THEN 'low' WHEN position < (2 * k) // 3 THEN 'mid' ELSE 'high' END
+                AS site_volume_tertile FROM ranked),
+aset AS (SELECT c.*, t.site_volume_tertile FROM cohort c JOIN tert t ON t.site_id = c.site_id
+         WHERE c.improved_12mo IS NOT NULL AND c.baseline_logmar IS NOT NULL AND c.treatment IS NOT NULL
+           AND c.age_at_index IS NOT NULL AND c.sex IS NOT NULL AND c.race IS NOT NULL),
+surv AS (SELECT treatment, time_to_event_days AS days, event_observed FROM aset
+         WHERE time_to_event_days IS NOT NULL AND time_to_event_days > 0)"""
+
+TABLE_ONE = f"""WITH {_ANALYSIS}
+SELECT treatment AS arm, count(*) AS n, round_even(avg(age_at_index), 1) AS age_mean,
+       round_even(stddev_samp(age_at_index), 1) AS age_sd,
+       round_even(100.0 * avg(CASE WHEN sex = 'F' THEN 1.0 ELSE 0.0 END), 1) AS female_pct,
+       round_even(avg(baseline_logmar), 3) AS baseline_logmar_mean,
+       round_even(stddev_samp(baseline_logmar), 3) AS baseline_logmar_sd,
+       round_even(avg(injection_count_yr1), 1) AS injections_yr1_mean,
+       round_even(100.0 * avg(improved_12mo), 1) AS improved_12mo_pct
+FROM aset GROUP BY treatment"""
+
+KAPLAN_MEIER = f"""WITH {_ANALYSIS},
+d AS (SELECT treatment, days, count(*) AS n_total, count(*) FILTER (WHERE event_observed = 1) AS n_events
+      FROM surv GROUP BY treatment, days),
+r AS (SELECT *, sum(n_total) OVER (PARTITION BY treatment ORDER BY days DESC) AS n_at_risk FROM d),
+f AS (SELECT *, 1.0 - n_events / n_at_risk AS factor FROM r)
+SELECT treatment, CAST(days AS INTEGER) AS days, CAST(n_at_risk AS BIGINT) AS n_at_risk, n_events,
+       n_total - n_events AS n_censored,
+       CASE WHEN sum(CASE WHEN factor <= 0 THEN 1 ELSE 0 END) OVER w > 0 THEN 0.0
+            ELSE exp(sum(CASE WHEN factor > 0 THEN ln(factor) ELSE 0 END) OVER w) END AS survival
+FROM f WINDOW w AS (PARTITION BY treatment ORDER BY days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+RISK_TABLE = f"""WITH {_ANALYSIS},
+grid AS (SELECT DISTINCT s.treatment, g.d FROM surv s, (SELECT unnest([0, 90, 180, 270, 360, 450]) AS d) g)
+SELECT g.treatment, CAST(g.d AS INTEGER) AS days,
+       (SELECT count(*) FROM surv s WHERE s.treatment = g.treatment AND s.days >= g.d) AS n_at_risk
+FROM grid g"""
+
+
 def _rule(rule: str, tier: str, label: str, table: str, flag: str, warn: float, fail: float, source: str | None = None) -> str:
     src = source or table
     return f"""
@@ -278,4 +335,5 @@ ORACLE_SQL: dict[str, str] = {
     "qc_va_out_of_range": QC_VA_OUT_OF_RANGE, "qc_followup_beyond_cutoff": QC_FOLLOWUP_BEYOND_CUTOFF,
     "qc_implausible_age": QC_IMPLAUSIBLE_AGE, "qc_treatment_before_diagnosis": QC_TREATMENT_BEFORE_DIAGNOSIS,
     "qc_diagnosis_before_birth": QC_DIAGNOSIS_BEFORE_BIRTH,
+    "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
 }

@@ -261,6 +261,45 @@ SELECT g.treatment, CAST(g.d AS INTEGER) AS days,
 FROM grid g"""
 
 
+_DECLARED_LISTS = {
+    "patients": "['patient_id', 'birth_date', 'sex', 'race', 'site_id']",
+    "encounters": "['encounter_id', 'patient_id', 'encounter_date', 'encounter_type', 'site_id']",
+    "diagnoses": "['patient_id', 'diagnosis_code', 'diagnosis_date', 'site_id']",
+    "injections": "['patient_id', 'medication', 'injection_date', 'eye', 'site_id']",
+    "visual_acuity": "['patient_id', 'va_snellen', 'measurement_date', 'eye', 'site_id']",
+}
+_DECLARED_OF = "CASE f.table_name " + " ".join(f"WHEN '{t}' THEN {cols}" for t, cols in _DECLARED_LISTS.items()) + " END"
+
+FILE_PREFLIGHT = f"""
+WITH files AS (
+  SELECT *, list_filter(string_split(trim(object_key, '/'), '/'),
+                        lambda x: x IN ('patients', 'encounters', 'diagnoses', 'injections', 'visual_acuity'))[1] AS table_name
+  FROM landing_files WHERE string_split(object_key, '/')[-1] NOT IN ('_COMPLETE', '_SUCCESS')),
+delivered AS (SELECT delivery_id, 'patients' AS table_name, count(*) AS n FROM patients GROUP BY delivery_id
+              UNION ALL SELECT delivery_id, 'encounters', count(*) FROM encounters GROUP BY delivery_id
+              UNION ALL SELECT delivery_id, 'diagnoses', count(*) FROM diagnoses GROUP BY delivery_id
+              UNION ALL SELECT delivery_id, 'injections', count(*) FROM injections GROUP BY delivery_id
+              UNION ALL SELECT delivery_id, 'visual_acuity', count(*) FROM visual_acuity GROUP BY delivery_id),
+h AS (SELECT f.*, coalesce(d.n, 0) AS n,
+             CASE WHEN header_line IS NOT NULL THEN list_distinct(list_transform(string_split(header_line, ','),
+                  lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g'))) END AS hdr,
+             {_DECLARED_OF} AS declared
+      FROM files f LEFT JOIN delivered d ON d.delivery_id = f.delivery_id AND d.table_name = f.table_name),
+c AS (SELECT *, table_name IS NOT NULL AS known, lower(object_key) LIKE '%.csv' AS csv, header_line IS NOT NULL AS has_header,
+             list_filter(declared, lambda x: NOT list_contains(hdr, x)) AS missing,
+             list_filter(hdr, lambda x: NOT list_contains(declared, x)) AS unexpected FROM h),
+g AS (SELECT *, known AND csv AND has_header AS reached,
+             CASE WHEN NOT known THEN 'recognised_table' WHEN NOT csv THEN 'file_extension'
+                  WHEN NOT has_header THEN 'readable_header' WHEN len(missing) > 0 THEN 'required_columns'
+                  WHEN NOT (n >= 10 OR size_bytes >= 1000000) THEN 'minimum_rows' END AS failed_check FROM c)
+SELECT object_key, arrived_at, table_name, CASE WHEN failed_check IS NULL THEN 'PASS' ELSE 'FAIL' END AS status,
+       failed_check,
+       CASE WHEN reached AND len(unexpected) > 0 THEN ['no_unexpected_columns'] ELSE []::VARCHAR[] END AS warnings,
+       CASE WHEN reached THEN n END AS n_rows,
+       CASE WHEN reached THEN substr(sha256(array_to_string(list_sort(hdr), '|')), 1, 12) END AS fingerprint
+FROM g"""
+
+
 def _rule(rule: str, tier: str, label: str, table: str, flag: str, warn: float, fail: float, source: str | None = None) -> str:
     src = source or table
     return f"""
@@ -335,5 +374,5 @@ ORACLE_SQL: dict[str, str] = {
     "qc_va_out_of_range": QC_VA_OUT_OF_RANGE, "qc_followup_beyond_cutoff": QC_FOLLOWUP_BEYOND_CUTOFF,
     "qc_implausible_age": QC_IMPLAUSIBLE_AGE, "qc_treatment_before_diagnosis": QC_TREATMENT_BEFORE_DIAGNOSIS,
     "qc_diagnosis_before_birth": QC_DIAGNOSIS_BEFORE_BIRTH,
-    "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
+    "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
 }

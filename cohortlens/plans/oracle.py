@@ -300,6 +300,24 @@ SELECT object_key, arrived_at, table_name, CASE WHEN failed_check IS NULL THEN '
 FROM g"""
 
 
+TABLE_PREFLIGHT = f"""
+WITH cols AS (SELECT table_name, list_sort(list(column_name)) AS columns FROM information_schema.columns
+              WHERE table_name IN ('patients', 'encounters', 'diagnoses', 'injections', 'visual_acuity')
+                AND column_name NOT IN ('delivery_id', 'row_no') GROUP BY table_name),
+counts AS (SELECT 'patients' AS table_name, count(*) AS n_rows FROM patients
+           UNION ALL SELECT 'encounters', count(*) FROM encounters UNION ALL SELECT 'diagnoses', count(*) FROM diagnoses
+           UNION ALL SELECT 'injections', count(*) FROM injections UNION ALL SELECT 'visual_acuity', count(*) FROM visual_acuity),
+d AS (SELECT c.table_name, n.n_rows, c.columns,
+             {_DECLARED_OF.replace("f.table_name", "c.table_name")} AS declared
+      FROM cols c JOIN counts n ON n.table_name = c.table_name),
+m AS (SELECT *, list_sort(list_filter(declared, lambda x: NOT list_contains(columns, x))) AS missing,
+             list_sort(list_filter(columns, lambda x: NOT list_contains(declared, x))) AS unexpected FROM d)
+SELECT table_name, n_rows, columns, missing, unexpected,
+       CASE WHEN len(missing) > 0 THEN 'FAIL' WHEN len(unexpected) > 0 THEN 'WARN' ELSE 'PASS' END AS status,
+       substr(sha256(array_to_string(columns, '|')), 1, 12) AS fingerprint
+FROM m"""
+
+
 def _rule(rule: str, tier: str, label: str, table: str, flag: str, warn: float, fail: float, source: str | None = None) -> str:
     src = source or table
     return f"""
@@ -374,5 +392,5 @@ ORACLE_SQL: dict[str, str] = {
     "qc_va_out_of_range": QC_VA_OUT_OF_RANGE, "qc_followup_beyond_cutoff": QC_FOLLOWUP_BEYOND_CUTOFF,
     "qc_implausible_age": QC_IMPLAUSIBLE_AGE, "qc_treatment_before_diagnosis": QC_TREATMENT_BEFORE_DIAGNOSIS,
     "qc_diagnosis_before_birth": QC_DIAGNOSIS_BEFORE_BIRTH,
-    "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
+    "table_preflight": TABLE_PREFLIGHT, "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
 }

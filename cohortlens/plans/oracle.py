@@ -318,6 +318,17 @@ SELECT table_name, n_rows, columns, missing, unexpected,
 FROM m"""
 
 
+QC_SCHEMA_DRIFT = f"""
+WITH p AS ({TABLE_PREFLIGHT})
+SELECT 'schema_drift' AS rule, 'structural' AS tier, table_name, status,
+       CAST(len(unexpected) + len(missing) AS BIGINT) AS n_flagged, CAST(len(columns) - len(unexpected) + len(missing) AS BIGINT) AS n_total,
+       0.0 AS rate, CAST(NULL AS DOUBLE) AS threshold_warn, CAST(NULL AS DOUBLE) AS threshold_fail,
+       'unexpected=[' || array_to_string(list_transform(unexpected, lambda x: chr(39) || x || chr(39)), ', ')
+       || '] missing=[' || array_to_string(list_transform(missing, lambda x: chr(39) || x || chr(39)), ', ') || ']'
+       AS detail
+FROM p"""
+
+
 def _rule(rule: str, tier: str, label: str, table: str, flag: str, warn: float, fail: float, source: str | None = None) -> str:
     src = source or table
     return f"""
@@ -392,5 +403,5 @@ ORACLE_SQL: dict[str, str] = {
     "qc_va_out_of_range": QC_VA_OUT_OF_RANGE, "qc_followup_beyond_cutoff": QC_FOLLOWUP_BEYOND_CUTOFF,
     "qc_implausible_age": QC_IMPLAUSIBLE_AGE, "qc_treatment_before_diagnosis": QC_TREATMENT_BEFORE_DIAGNOSIS,
     "qc_diagnosis_before_birth": QC_DIAGNOSIS_BEFORE_BIRTH,
-    "table_preflight": TABLE_PREFLIGHT, "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
+    "table_preflight": TABLE_PREFLIGHT, "qc_schema_drift": QC_SCHEMA_DRIFT, "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
 }

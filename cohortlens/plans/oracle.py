@@ -329,6 +329,39 @@ SELECT 'schema_drift' AS rule, 'structural' AS tier, table_name, status,
 FROM p"""
 
 
+# Nulls are mapped to a NUL character before unpivoting (which drops nulls) and counted back.
+READ_EXTRACT = f"""
+SELECT 'patients' AS table_name, column_name, count(*) AS n_rows, count(*) FILTER (WHERE v = chr(0)) AS n_null,
+       count(*) FILTER (WHERE v <> chr(0) AND {strip('v')} = '') AS n_blank
+FROM (UNPIVOT (SELECT coalesce(COLUMNS(* EXCLUDE (delivery_id, row_no)), chr(0)) FROM patients)
+      ON COLUMNS(*) INTO NAME column_name VALUE v)
+GROUP BY column_name
+UNION ALL
+SELECT 'encounters' AS table_name, column_name, count(*) AS n_rows, count(*) FILTER (WHERE v = chr(0)) AS n_null,
+       count(*) FILTER (WHERE v <> chr(0) AND {strip('v')} = '') AS n_blank
+FROM (UNPIVOT (SELECT coalesce(COLUMNS(* EXCLUDE (delivery_id, row_no)), chr(0)) FROM encounters)
+      ON COLUMNS(*) INTO NAME column_name VALUE v)
+GROUP BY column_name
+UNION ALL
+SELECT 'diagnoses' AS table_name, column_name, count(*) AS n_rows, count(*) FILTER (WHERE v = chr(0)) AS n_null,
+       count(*) FILTER (WHERE v <> chr(0) AND {strip('v')} = '') AS n_blank
+FROM (UNPIVOT (SELECT coalesce(COLUMNS(* EXCLUDE (delivery_id, row_no)), chr(0)) FROM diagnoses)
+      ON COLUMNS(*) INTO NAME column_name VALUE v)
+GROUP BY column_name
+UNION ALL
+SELECT 'injections' AS table_name, column_name, count(*) AS n_rows, count(*) FILTER (WHERE v = chr(0)) AS n_null,
+       count(*) FILTER (WHERE v <> chr(0) AND {strip('v')} = '') AS n_blank
+FROM (UNPIVOT (SELECT coalesce(COLUMNS(* EXCLUDE (delivery_id, row_no)), chr(0)) FROM injections)
+      ON COLUMNS(*) INTO NAME column_name VALUE v)
+GROUP BY column_name
+UNION ALL
+SELECT 'visual_acuity' AS table_name, column_name, count(*) AS n_rows, count(*) FILTER (WHERE v = chr(0)) AS n_null,
+       count(*) FILTER (WHERE v <> chr(0) AND {strip('v')} = '') AS n_blank
+FROM (UNPIVOT (SELECT coalesce(COLUMNS(* EXCLUDE (delivery_id, row_no)), chr(0)) FROM visual_acuity)
+      ON COLUMNS(*) INTO NAME column_name VALUE v)
+GROUP BY column_name"""
+
+
 def _rule(rule: str, tier: str, label: str, table: str, flag: str, warn: float, fail: float, source: str | None = None) -> str:
     src = source or table
     return f"""
@@ -403,5 +436,5 @@ ORACLE_SQL: dict[str, str] = {
     "qc_va_out_of_range": QC_VA_OUT_OF_RANGE, "qc_followup_beyond_cutoff": QC_FOLLOWUP_BEYOND_CUTOFF,
     "qc_implausible_age": QC_IMPLAUSIBLE_AGE, "qc_treatment_before_diagnosis": QC_TREATMENT_BEFORE_DIAGNOSIS,
     "qc_diagnosis_before_birth": QC_DIAGNOSIS_BEFORE_BIRTH,
-    "table_preflight": TABLE_PREFLIGHT, "qc_schema_drift": QC_SCHEMA_DRIFT, "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
+    "read_extract": READ_EXTRACT, "table_preflight": TABLE_PREFLIGHT, "qc_schema_drift": QC_SCHEMA_DRIFT, "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
 }

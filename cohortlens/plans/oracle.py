@@ -362,6 +362,19 @@ FROM (UNPIVOT (SELECT coalesce(COLUMNS(* EXCLUDE (delivery_id, row_no)), chr(0))
 GROUP BY column_name"""
 
 
+# z is the 0.975 normal quantile.
+CUMULATIVE_INCIDENCE = f"""
+WITH km AS ({KAPLAN_MEIER}),
+g AS (SELECT *, sum(CASE WHEN n_at_risk - n_events > 0 THEN n_events / (n_at_risk * (n_at_risk - n_events)) ELSE 0 END)
+                  OVER w AS gw,
+             sum(CASE WHEN n_at_risk - n_events <= 0 OR survival <= 0 THEN 1 ELSE 0 END) OVER w AS bad
+      FROM km WINDOW w AS (PARTITION BY treatment ORDER BY days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT treatment, days, 1 - survival AS cum_incidence,
+       CASE WHEN bad = 0 THEN 1 - least(survival * exp(1.959963984540054 * sqrt(gw)), 1.0) END AS ci_low,
+       CASE WHEN bad = 0 THEN 1 - survival * exp(-1.959963984540054 * sqrt(gw)) END AS ci_high
+FROM g"""
+
+
 def _rule(rule: str, tier: str, label: str, table: str, flag: str, warn: float, fail: float, source: str | None = None) -> str:
     src = source or table
     return f"""
@@ -436,5 +449,6 @@ ORACLE_SQL: dict[str, str] = {
     "qc_va_out_of_range": QC_VA_OUT_OF_RANGE, "qc_followup_beyond_cutoff": QC_FOLLOWUP_BEYOND_CUTOFF,
     "qc_implausible_age": QC_IMPLAUSIBLE_AGE, "qc_treatment_before_diagnosis": QC_TREATMENT_BEFORE_DIAGNOSIS,
     "qc_diagnosis_before_birth": QC_DIAGNOSIS_BEFORE_BIRTH,
-    "read_extract": READ_EXTRACT, "table_preflight": TABLE_PREFLIGHT, "qc_schema_drift": QC_SCHEMA_DRIFT, "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER, "risk_table": RISK_TABLE,
+    "read_extract": READ_EXTRACT, "table_preflight": TABLE_PREFLIGHT, "qc_schema_drift": QC_SCHEMA_DRIFT, "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER,
+    "cumulative_incidence": CUMULATIVE_INCIDENCE, "risk_table": RISK_TABLE,
 }

@@ -433,6 +433,18 @@ QC_DIAGNOSIS_BEFORE_BIRTH = _rule(
     f"coalesce({date_of('diagnosis_date')} < born, false)", 0, 0.001,
     f"(SELECT d.*, b.born FROM diagnoses d LEFT JOIN {_BIRTH_RAW} b ON b.pid = d.patient_id)")
 
+
+_RULE_STATEMENTS = (QC_MISSING_PATIENT_ID, QC_MISSING_BIRTH_DATE, QC_MISSING_SEX, QC_DUPLICATE_RECORDS,
+                    QC_ORPHAN_ENCOUNTERS, QC_UNPARSEABLE_DATES, QC_VA_OUT_OF_RANGE, QC_FOLLOWUP_BEYOND_CUTOFF,
+                    QC_IMPLAUSIBLE_AGE, QC_TREATMENT_BEFORE_DIAGNOSIS, QC_DIAGNOSIS_BEFORE_BIRTH, QC_SCHEMA_DRIFT)
+QC_GATE = "WITH f AS (" + "\nUNION ALL\n".join(f"SELECT rule, status FROM ({q})" for q in _RULE_STATEMENTS) + """)
+SELECT count(*) AS n_rules_evaluated, count(*) FILTER (WHERE status = 'PASS') AS n_pass,
+       count(*) FILTER (WHERE status = 'WARN') AS n_warn, count(*) FILTER (WHERE status = 'FAIL') AS n_fail,
+       CASE WHEN count(*) FILTER (WHERE status = 'FAIL') > 0 THEN 'FAIL'
+            WHEN count(*) FILTER (WHERE status = 'WARN') > 0 THEN 'WARN' ELSE 'PASS' END AS gate,
+       coalesce(list_sort(list_distinct(list(rule) FILTER (WHERE status = 'FAIL'))), []::VARCHAR[]) AS failed_rules
+FROM f"""
+
 ORACLE_SQL: dict[str, str] = {
     "standardize_dates": STANDARDIZE_DATES, "standardize_codes": STANDARDIZE_CODES, "standardize_sex": STANDARDIZE_SEX,
     "standardize_acuity": STANDARDIZE_ACUITY, "acuity_letters": ACUITY_LETTERS,
@@ -448,7 +460,7 @@ ORACLE_SQL: dict[str, str] = {
     "qc_orphan_encounters": QC_ORPHAN_ENCOUNTERS, "qc_unparseable_dates": QC_UNPARSEABLE_DATES,
     "qc_va_out_of_range": QC_VA_OUT_OF_RANGE, "qc_followup_beyond_cutoff": QC_FOLLOWUP_BEYOND_CUTOFF,
     "qc_implausible_age": QC_IMPLAUSIBLE_AGE, "qc_treatment_before_diagnosis": QC_TREATMENT_BEFORE_DIAGNOSIS,
-    "qc_diagnosis_before_birth": QC_DIAGNOSIS_BEFORE_BIRTH,
+    "qc_diagnosis_before_birth": QC_DIAGNOSIS_BEFORE_BIRTH, "qc_gate": QC_GATE,
     "read_extract": READ_EXTRACT, "table_preflight": TABLE_PREFLIGHT, "qc_schema_drift": QC_SCHEMA_DRIFT, "file_preflight": FILE_PREFLIGHT, "curation_stats": CURATION_STATS, "table_one": TABLE_ONE, "kaplan_meier": KAPLAN_MEIER,
     "cumulative_incidence": CUMULATIVE_INCIDENCE, "risk_table": RISK_TABLE,
 }

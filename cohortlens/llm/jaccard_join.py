@@ -7,8 +7,9 @@ one order of all tokens, a long enough prefix of each set must share something w
   class. Losing all pairs of a class takes all but one of its tokens, so each class extends the
   prefix by one token. Passages that thousands of documents share thus meet on few keys.
 
-Documents with equal sets are one node. Nodes that share a key are candidates, and the exact overlap
-of their sets decides. To link a large group of near copies without forming all its pairs, each node
+Documents with equal sets are one node. Nodes that share a key are candidates. Counts of tokens by the
+first bits of their hashes bound how much two sets can have in common, which rules out most pairs
+before any set moves; the exact overlap of the sets decides on the others. To link a large group of near copies without forming all its pairs, each node
 is first compared with the smallest node of one of its keys, then with those of its other keys, and
 only nodes that are still apart from the smallest node of a key meet all others there. No link
 between nodes that are not already connected is skipped, so the components are exact.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
@@ -34,19 +35,30 @@ SMALL = 6  # sets below 2**SMALL tokens index frequent tokens alone as well
 FILTER_WORDS = 1 << 17
 
 
-def token_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
-    """The sorted distinct n-gram hashes of each text. A text of fewer words is one token; a text
+def token_sets(texts: pa.Array, shingle: int, frequent: np.ndarray | None = None) -> Iterator[tuple]:
+    """The sorted distinct n-gram hashes of each text, and which of them are frequent or have only
+    frequent words (``frequent``: sorted hashes of both). A text of fewer words is one token; a text
     without words has none."""
     words = Words(texts, lower=True)
     hashes, first = words.windows(shingle)
+    marks = np.zeros(len(hashes), bool)
+    if frequent is not None and len(frequent) and len(hashes):
+        rare_words = np.concatenate([[0], np.cumsum(~_among(words.hashes, frequent))])
+        marks = (rare_words[first + shingle] == rare_words[first]) | _among(hashes, frequent)
     borders = np.searchsorted(first, words.offsets)
     for i in range(len(texts)):
-        if borders[i] < borders[i + 1]:
-            yield np.unique(hashes[borders[i]:borders[i + 1]])
+        lo, hi = borders[i], borders[i + 1]
+        if lo < hi:
+            tokens, at = np.unique(hashes[lo:hi], return_index=True)
+            yield tokens, marks[lo:hi][at]
         elif words.offsets[i] < words.offsets[i + 1]:
-            yield words.whole(i)
+            yield words.whole(i), np.zeros(1, bool)
         else:
-            yield hashes[:0]
+            yield hashes[:0], marks[:0]
+
+
+def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
 def node_of(tokens: np.ndarray) -> int:
@@ -95,20 +107,27 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _members(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id``, number of tokens and node of every document (node null: no words)."""
+    """``doc_id``, number of tokens, node (null: no words) and ``sketch`` of every document: how many
+    tokens begin with each byte (null where a count doesn't fit)."""
+
+    def sketch(tokens: np.ndarray) -> np.ndarray | None:
+        counts = np.bincount((tokens >> U(56)).astype(np.int64), minlength=256)
+        return counts.astype(np.int8) if counts.max() < 128 else None
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            sets = list(token_sets(batch.column("text"), shingle))
+            sets = [s for s, _ in token_sets(batch.column("text"), shingle)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([node_of(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n", "node"])
+                 pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([sketch(s) for s in sets], pa.list_(pa.int8()))], ["doc_id", "n", "node", "sketch"])
 
-    return materialize(_texts(docs).mapInArrow(name, "doc_id long, n long, node long"), "token-sets")
+    return materialize(_texts(docs).mapInArrow(name, "doc_id long, n long, node long, sketch array<tinyint>"), "token-sets")
 
 
-def frequent_tokens(docs: DataFrame, shingle: int, least: int = 20) -> np.ndarray:
-    """The most frequent tokens, sorted. Tasks count all tokens and send on those that repeat."""
+def frequent_tokens(docs: DataFrame, shingle: int, least: int = 10) -> np.ndarray:
+    """The most frequent n-grams and words, as sorted hashes. Tasks count all of them and send on
+    those that repeat."""
 
     def repeats(parts: list[np.ndarray]) -> pa.RecordBatch:
         tokens, n = np.unique(np.concatenate(parts), return_counts=True)
@@ -117,9 +136,9 @@ def frequent_tokens(docs: DataFrame, shingle: int, least: int = 20) -> np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in chunks(batches):
-            for tokens in token_sets(batch.column("text"), shingle):
-                held.append(tokens)
-                size += len(tokens)
+            words = Words(batch.column("text"), lower=True)
+            held += [words.hashes, words.windows(shingle)[0]]
+            size += 2 * len(words.hashes)
             if size > COUNT_ROWS:
                 yield repeats(held)
                 held, size = [], 0
@@ -136,53 +155,57 @@ def _keys(docs: DataFrame, shingle: int, percent: int, frequent: np.ndarray) ->
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = known.value
         for batch in chunks(batches):
-            sets = [s for s in token_sets(batch.column("text"), shingle) if len(s)]
-            if not sets:
-                continue
-            every = np.concatenate(sets)
-            marks = np.zeros(len(every), bool)
-            if len(often):
-                marks = often[np.minimum(np.searchsorted(often, every), len(often) - 1)] == every
-            marks = np.split(marks, np.cumsum([len(s) for s in sets])[:-1])
-            keys = [prefix_keys(s, m, percent) for s, m in zip(sets, marks, strict=True)]
-            sizes = [len(k) for k in keys]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat([node_of(s) for s in sets], sizes)),
-                 pa.array(np.repeat([len(s) for s in sets], sizes))], ["key", "node", "n"])
+            sets = [s for s in token_sets(batch.column("text"), shingle, known.value) if len(s[0])]
+            if sets:
+                keys = [prefix_keys(tokens, marks, percent) for tokens, marks in sets]
+                sizes = [len(k) for k in keys]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(keys).view(np.int64)),
+                     pa.array(np.repeat([node_of(tokens) for tokens, _ in sets], sizes)),
+                     pa.array(np.repeat([len(tokens) for tokens, _ in sets], sizes))], ["key", "node", "n"])
 
     return _texts(docs).mapInArrow(index, "key long, node long, n long")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
-    """``node`` and ``tokens`` of the documents ``ids`` (and of few others). A bit table of fixed
+    """``doc_id`` and ``tokens`` of the documents ``ids`` and of a few others. A bit table of fixed
     size picks them before any text moves."""
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
-    word, mask = F.shiftright(bit, 6).alias("word"), F.expr(
-        f"shiftleft(1L, int(pmod(xxhash64(doc_id), {64 * FILTER_WORDS}L) & 63))")
-    wanted = ids.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    mask = F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {64 * FILTER_WORDS}L) & 63))")
+    wanted = ids.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(mask).alias("bits"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            sets = [s for s in token_sets(batch.column("text"), shingle) if len(s)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([node_of(s) for s in sets], pa.int64()),
-                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "tokens"])
+            sets = [s.view(np.int64) for s, _ in token_sets(batch.column("text"), shingle)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
+                                             ["doc_id", "tokens"])
 
     texts = _texts(docs).withColumn("word", F.shiftright(bit, 6)).join(F.broadcast(wanted), "word")
-    return texts.where(F.col("bits").bitwiseAND(mask) != 0).select("text").mapInArrow(
-        read, "node long, tokens array<long>")
+    return texts.where(F.col("bits").bitwiseAND(mask) != 0).select("doc_id", "text").mapInArrow(
+        read, "doc_id long, tokens array<long>")
+
+
+def _enough(common: Column, x: Column, y: Column, percent: int) -> Column:
+    return common * 100 >= (x + y - common) * percent
+
+
+def _similar(docs: DataFrame, members: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of documents whose sets are similar enough."""
 
+    def side(of: DataFrame, name: str, **columns: str) -> DataFrame:
+        return of.select(F.col("doc_id").alias(name), *(F.col(old).alias(new) for new, old in columns.items()))
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b"))
-    x, y = F.size("x"), F.size("y")
+    known = (pairs.join(side(members, "a", m="n", x="sketch"), "a")
+             .join(side(members, "b", n="n", y="sketch"), "b"))
+    most = F.aggregate(F.zip_with("x", "y", lambda i, j: F.least(i, j)), F.lit(0), lambda total, k: total + k)
+    likely = materialize(known.where(_enough(F.least("m", "n"), F.col("m"), F.col("n"), percent))
+                         .where(F.coalesce(_enough(most, F.col("m"), F.col("n"), percent), F.lit(True)))
+                         .select("a", "b"), "likely-pairs")
+    sets = _sets_of(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle)
+    both = likely.join(side(sets, "a", x="tokens"), "a").join(side(sets, "b", y="tokens"), "b")
     common = F.size(F.array_intersect("x", "y"))
-    return both.where((F.least(x, y) * 100 >= F.greatest(x, y) * percent)
-                      & (common * 100 >= (x + y - common) * percent)).select("a", "b")
+    return materialize(both.where(_enough(common, F.size("x"), F.size("y"), percent)).select("a", "b"), "similar")
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -197,37 +220,37 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     members = _members(docs, shingle)
     first = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     keys = materialize(_keys(docs, shingle, percent, frequent_tokens(docs, shingle)), "prefix-keys")
-    centres = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where(
-        "centre < last").drop("last")
-    shared = materialize(keys.join(centres, "key").distinct(), "shared-keys")
-    sets = materialize(_sets_of(docs, shared.select("node").distinct().join(first, "node").select("doc_id"), shingle)
-                       .dropDuplicates(["node"]), "compared-sets")
-
-    one = shared.where("node <> centre").groupBy("node").agg(F.min("centre").alias("b")).select(
-        F.col("node").alias("a"), "b")
-    links = materialize(_similar(one, sets, percent), "similar")
+    several = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where(
+        "low < high").select("key")
+    # from here on, the smallest id of each node stands for it
+    shared = materialize(keys.join(several, "key").distinct().join(first, "node").select("key", "doc_id", "n"), "shared-keys")
+    centres = shared.groupBy("key").agg(F.min("doc_id").alias("centre"))
+    placed = materialize(shared.join(centres, "key"), "placed-keys")
+
+    one = placed.where("doc_id <> centre").groupBy("doc_id").agg(F.min("centre").alias("b")).select(
+        F.col("doc_id").alias("a"), "b")
+    links = _similar(docs, members, one, shingle, percent)
     found = components(links)
 
     def rooted(rows: DataFrame, node: str, root: str) -> DataFrame:
         names = found.select(F.col("node").alias(node), F.col("root").alias(root))
         return rows.join(names, node, "left").withColumn(root, F.coalesce(root, node))
 
-    stars = rooted(rooted(shared.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-                          .distinct(), "a", "p"), "b", "q").where("p <> q").select("a", "b").join(one, ["a", "b"], "left_anti")
-    links = links.union(materialize(_similar(stars, sets, percent), "similar"))
+    stars = placed.where("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = rooted(rooted(stars, "a", "p"), "b", "q").where("p <> q").select("a", "b").join(one, ["a", "b"], "left_anti")
+    links = links.union(_similar(docs, members, stars, shingle, percent))
     found = components(links)
 
-    placed = materialize(rooted(rooted(shared, "node", "root"), "centre", "centre_root"), "placed-keys")
-    apart = placed.where("root <> centre_root").select("key", F.col("node").alias("a"), F.col("n").alias("m"),
+    placed = materialize(rooted(rooted(placed, "doc_id", "root"), "centre", "centre_root"), "rooted-keys")
+    apart = placed.where("root <> centre_root").select("key", F.col("doc_id").alias("a"), F.col("n").alias("m"),
                                                        F.col("root").alias("p"))
-    rest = (apart.join(placed, "key").where((F.col("p") != F.col("root")) & (F.col("node") != F.col("centre"))
+    rest = (apart.join(placed, "key").where((F.col("p") != F.col("root")) & (F.col("doc_id") != F.col("centre"))
                                             & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
-            .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
-    found = components(links.union(_similar(rest, sets, percent)))
+            .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct())
+    found = components(links.union(_similar(docs, members, rest, shingle, percent)))
 
-    groups = first.join(found, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "doc_id")
-    smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = groups.select("node", "root").join(smallest, "root").select("node", "component_id")
+    named = first.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "node", F.coalesce("root", "doc_id").alias("component_id"))
     return members.join(named, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -26,6 +26,11 @@ def values_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int, max_rows:
         p_lo = max(0.0, (lo_rank - below) / size - margin)
         p_hi = min(1.0, (hi_rank - below) / size + margin)
         a, b = sub.approxQuantile("x", [p_lo, p_hi], margin / 10)
+        # Values tied at both ranks need no ranking, however many they are.
+        for v in (a, b):
+            c = sub.agg(F.count_if(F.col("x") < v).alias("lt"), F.count_if(F.col("x") == v).alias("eq")).first()
+            if below + c["lt"] <= lo_rank and hi_rank < below + c["lt"] + c["eq"]:
+                return {k: v for k in ranks}
         c = sub.agg(F.count_if(F.col("x") < a).alias("lt"),
                     F.count_if((F.col("x") >= a) & (F.col("x") <= b)).alias("inside")).first()
         if below + c["lt"] <= lo_rank and below + c["lt"] + c["inside"] > hi_rank and c["inside"] < size:

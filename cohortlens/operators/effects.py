@@ -167,7 +167,7 @@ def propensity_score(design: Design, study: Study, fit: LogitFit | None = None)
     ps_raw = sigmoid(linear_predictor(fit.terms, fit.coef)) if fit.converged else F.lit(None).cast("double")
     lo, hi = study.ps_clip
     return design.frame.select("patient_id", "exposed", ps_raw.alias("ps_raw")).withColumn(
-        "ps", F.least(F.greatest(F.col("ps_raw"), F.lit(lo)), F.lit(hi)))
+        "ps", F.when(F.col("ps_raw").isNotNull(), F.least(F.greatest(F.col("ps_raw"), F.lit(lo)), F.lit(hi))))
 
 
 def _stabilised(ps: DataFrame, ps_col: str) -> DataFrame:

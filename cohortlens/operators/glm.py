@@ -110,17 +110,19 @@ def _step_sums(df: DataFrame, y: str, terms: list[str], beta, offset: tuple[str,
 
 def fit_logistic(df: DataFrame, y: str, features: list[str], offset: tuple[str, float] | None = None,
                  weight: str | None = None, start=None, intercept: bool = True, max_iter: int = 50,
-                 tol: float = 1e-10, max_abs_coef: float = 30.0) -> LogitFit:
+                 tol: float = 1e-10, least_information: float = 1e-7) -> LogitFit:
     """Fit P(y = 1) = sigmoid(b0 + b'x [+ c * offset column]) by Newton-Raphson with step halving.
 
     ``offset`` is (column, coefficient) and ``weight`` a weight column. ``df`` should be cached:
-    every step scans it once.
+    every step scans it once. When some direction keeps less than ``least_information`` of the
+    information it had at the start, the outcome is separated along it: the likelihood then has no
+    maximum, and the fit counts as not converged. The scale of the columns doesn't matter.
     """
     terms = ([INTERCEPT] if intercept else []) + list(features)
     k = len(terms)
     beta = np.zeros(k) if start is None else np.asarray(start, dtype=float).copy()
     ll, g, h, n = _step_sums(df, y, terms, beta, offset, weight)
-    converged, it = False, 0
+    converged, it, h_start = False, 0, h
     if n == 0:
         return LogitFit(terms, beta, None, 0.0, 0, False, 0)
     for it in range(1, max_iter + 1):
@@ -138,17 +140,17 @@ def fit_logistic(df: DataFrame, y: str, features: list[str], offset: tuple[str,
             halvings += 1
         delta = abs(ll_new - ll)
         beta, ll, g, h = new, ll_new, g_new, h_new
-        if np.max(np.abs(beta)) > max_abs_coef:
-            break
         if np.max(np.abs(step)) < 1e-8 or delta < tol * (1 + abs(ll)):
             converged = True
             break
     cov = None
     if converged and k:
-        if np.linalg.cond(h) > 1e13:
-            converged = False
-        else:
-            cov = np.linalg.inv(h)
+        try:
+            kept = np.linalg.eigvals(np.linalg.solve(h_start, h)).real.min()
+            cov = np.linalg.inv(h) if kept > least_information else None
+        except np.linalg.LinAlgError:
+            cov = None
+        converged = cov is not None
     return LogitFit(terms, beta, cov, ll, int(round(n)), converged, it, h)
 
 

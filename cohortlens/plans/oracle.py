@@ -296,7 +296,7 @@ SELECT object_key, arrived_at, table_name, CASE WHEN failed_check IS NULL THEN '
        failed_check,
        CASE WHEN reached AND len(unexpected) > 0 THEN ['no_unexpected_columns'] ELSE []::VARCHAR[] END AS warnings,
        CASE WHEN reached THEN n END AS n_rows,
-       CASE WHEN reached THEN substr(sha256(array_to_string(list_sort(hdr), '|')), 1, 12) END AS fingerprint
+       CASE WHEN has_header THEN substr(sha256(array_to_string(list_sort(hdr), '|')), 1, 12) END AS fingerprint
 FROM g"""
 
 

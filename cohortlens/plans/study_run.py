@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from cohortlens.operators import quality as Qa
 from cohortlens.operators.intake import table_preflight
 from cohortlens.session import materialize
 from cohortlens.sources import layers as L
+from cohortlens.sources.extract import CSV_WRITE
 from cohortlens.sources.extract import land_raw
 from cohortlens.study import TABLES, Study
 
@@ -54,7 +56,7 @@ def validate_and_curate(spark: SparkSession, tables: dict[str, DataFrame], root:
     L.append_audit(L.audit_rows(spark, run_id, "curate", curated, cur_counts, study), root)
     quarantine = K.quarantine_orphans(tables["encounters"], curated["patients"], study)
     q_path = L.layer(root, "metadata", "quarantine", run_id)
-    quarantine.write.mode("errorifexists").option("header", "true").csv(q_path)
+    quarantine.write.mode("errorifexists").options(**CSV_WRITE).csv(q_path)
     stats = K.curation_stats(tables, study, curated)
     stats.write.mode("errorifexists").json(L.layer(root, "metadata", "curation_stats", run_id))
     out["reports"]["curation_stats"] = L.write_report(stats, root, run_id, "curation_stats")
@@ -180,9 +182,11 @@ def report_counts(spark: SparkSession, tables: dict[str, DataFrame], root: str,
         path = L.layer(root, "results", run_id, rep)
         try:
             reader = spark.read.option("header", "true").csv(path) if rep == "quarantine" else spark.read.json(path)
-            rows.append((rep, reader.count()))
-        except Exception:  # a report the run did not reach
-            continue
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue  # the run stopped before this report
+        rows.append((rep, reader.count()))
     return spark.createDataFrame(rows, "report string, n_rows bigint")
 
 

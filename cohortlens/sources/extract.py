@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cohortlens.study import DECLARED_COLUMNS, PROVENANCE_COLUMNS, TABLES
 
 # CSV options that keep text exactly: no whitespace trimming, empty strings distinct from nulls.
-_CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
               "emptyValue": '""', "escapeQuotes": "true"}
-_CSV_READ = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+CSV_READ = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -65,13 +65,13 @@ def write_raw_csv(df: DataFrame, path: str) -> str:
     empty strings quoted). Returns the version folder."""
     from cohortlens.sources.versions import write_version
     text = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-    return write_version(text, path, fmt="csv", options=_CSV_WRITE)
+    return write_version(text, path, fmt="csv", options=CSV_WRITE)
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a raw-layer CSV folder with every column as text, keeping empty strings and white space."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ).csv(path)
 
 
 def land_raw(spark: SparkSession, tables: dict[str, DataFrame], raw_root: str) -> DataFrame:

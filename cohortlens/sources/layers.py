@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
-from cohortlens.sources.extract import schema_fingerprint
+from cohortlens.sources.extract import CSV_READ, CSV_WRITE, schema_fingerprint
 from cohortlens.sources.versions import current_version, write_version
 from cohortlens.study import DATE_COLUMNS, PROVENANCE_COLUMNS, Study
 
@@ -95,14 +95,13 @@ def publish_cohort(cohort: DataFrame, root: str, study: Study) -> DataFrame:
     spark = cohort.sparkSession
     folder = write_version(cohort, f"{base}/parquet")
     saved = spark.read.parquet(folder)
-    write_version(saved.orderBy("patient_id"), f"{base}/csv", fmt="csv",
-                  options={"header": "true", "emptyValue": '""'})
+    write_version(saved.orderBy("patient_id"), f"{base}/csv", fmt="csv", options=CSV_WRITE)
     return saved
 
 
 def read_published_csv(spark: SparkSession, root: str, study: Study, schema: StructType) -> DataFrame:
     base = layer(root, "analytics", study.study_id, study.version)
-    return spark.read.schema(schema).option("header", "true").csv(current_version(spark, f"{base}/csv"))
+    return spark.read.schema(schema).options(**CSV_READ).csv(current_version(spark, f"{base}/csv"))
 
 
 def write_report(df: DataFrame, root: str, run_id: str, report: str, fmt: str = "json") -> int:
@@ -112,7 +111,7 @@ def write_report(df: DataFrame, root: str, run_id: str, report: str, fmt: str =
     if fmt == "csv":
         flat = df.select([F.to_json(F.col(c)).alias(c) if str(t).startswith("array") else F.col(c)
                           for c, t in df.dtypes])
-        flat.write.mode("errorifexists").option("header", "true").csv(path)
+        flat.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
     else:
         writer.json(path)
     return df.sparkSession.read.json(path).count() if fmt == "json" else \

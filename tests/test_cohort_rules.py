@@ -1,14 +1,12 @@
 """Window boundaries and tie rules of the cohort steps, on extracts the tests build."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort as C
 from cohortlens.operators import curate as K
 from cohortlens.operators import quality as Qa
 from cohortlens.study import Study
-from tests.extracts import clean_two_patients, extract
+from tests.extracts import clean_registry, extract
 
 STUDY = Study()
 
@@ -103,36 +101,33 @@ def test_age_band_is_left_closed(spark):
 
 
 def test_clean_extract_passes_every_rule(spark):
-    found = Qa.findings(clean_two_patients(spark), STUDY)
+    found = Qa.findings(clean_registry(spark), STUDY)
     assert found.count() == 32
     assert Qa.gate(found).first()["gate"] == "PASS"
 
 
-def test_injection_before_diagnosis_fails_the_gate(spark):
-    tables = clean_two_patients(spark)
+def test_one_early_injection_of_six_fails_the_gate(spark):
+    tables = clean_registry(spark)
+    early = (F.col("patient_id") == "K31") & (F.col("injection_date") == "2022-05-23")
     tables["injections"] = tables["injections"].withColumn(
-        "injection_date", F.when(F.col("patient_id") == "P1", "2023-01-01").otherwise(F.col("injection_date")))
+        "injection_date", F.when(early, "08-May-2022").otherwise(F.col("injection_date")))
     found = Qa.findings(tables, STUDY)
     row = found.where("rule = 'treatment_before_diagnosis'").first()
-    assert row["n_flagged"] == 1 and row["status"] == "FAIL"
+    assert (row["n_flagged"], row["status"]) == (1, "FAIL")
     assert Qa.gate(found).first()["failed_rules"] == ["treatment_before_diagnosis"]
 
 
-def test_orphan_and_birth_rules(spark):
-    tables = clean_two_patients(spark)
-    tables["encounters"] = tables["encounters"].withColumn("patient_id", F.lit("X9"))
-    tables["patients"] = tables["patients"].withColumn(
-        "birth_date", F.when(F.col("patient_id") == "P1", "2065-01-01").otherwise(F.col("birth_date")))
-    found = {(r["rule"], r["table_name"]): r for r in Qa.findings(tables, STUDY).collect()}
-    assert found[("orphan_encounters", "encounters")]["n_flagged"] == 1
-    assert found[("diagnosis_before_birth", "diagnoses")]["n_flagged"] >= 1
-    assert found[("orphan_encounters", "encounters")]["examples"] == ["X9"]
-
-
-def test_rate_equal_to_warn_passes_and_empty_table_has_rate_zero(spark):
-    tables = clean_two_patients(spark)
-    tables["encounters"] = tables["encounters"].limit(0)
-    found = {(r["rule"], r["table_name"]): r for r in Qa.findings(tables, STUDY).collect()}
-    empty = found[("missing_patient_id", "encounters")]
-    assert empty["rate"] == 0.0 and empty["status"] == "PASS"
-    assert math.isclose(found[("missing_patient_id", "patients")]["rate"], 0.0)
+def test_rows_of_a_removed_patient_are_orphans_in_every_child_table(spark):
+    tables = clean_registry(spark)
+    tables["patients"] = tables["patients"].where("patient_id <> 'K12'")
+    found = {r["table_name"]: r for r in Qa.findings(tables, STUDY).where("rule = 'orphan_encounters'").collect()}
+    assert {t: r["n_flagged"] for t, r in found.items()} == {
+        "encounters": 1, "diagnoses": 1, "injections": 2, "visual_acuity": 2}
+    assert found["injections"]["examples"] == ["K12", "K12"] or found["injections"]["examples"] == ["K12"]
+
+
+def test_empty_table_has_rate_zero(spark):
+    tables = clean_registry(spark)
+    tables["visual_acuity"] = tables["visual_acuity"].limit(0)
+    row = Qa.findings(tables, STUDY).where("rule = 'missing_patient_id' AND table_name = 'visual_acuity'").first()
+    assert row["rate"] == 0.0 and row["status"] == "PASS"

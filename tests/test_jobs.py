@@ -11,7 +11,7 @@ from cohortlens.sources import layers as L
 from cohortlens.sources.extract import land_raw
 from cohortlens.streaming.arrivals import read_latest, run_arrivals
 from cohortlens.study import Study
-from tests.extracts import clean_two_patients
+from tests.extracts import clean_registry
 
 STUDY = Study()
 
@@ -21,9 +21,9 @@ def scratch() -> str:
 
 
 def test_land_raw_keeps_white_space_and_empty_strings(spark):
-    tables = clean_two_patients(spark)
+    tables = clean_registry(spark)
     tables["patients"] = tables["patients"].withColumn(
-        "sex", F.when(F.col("patient_id") == "P1", F.lit(" M ")).otherwise(F.lit("")))
+        "sex", F.when(F.col("patient_id") == "K07", F.lit(" M ")).otherwise(F.lit("")))
     out = {r["table_name"]: r for r in land_raw(spark, tables, scratch()).collect()}
     for r in out.values():
         assert r["rows_in"] == r["rows_landed"] == r["rows_equal"]
@@ -31,22 +31,22 @@ def test_land_raw_keeps_white_space_and_empty_strings(spark):
 
 def test_curated_layer_round_trip_and_full_rebuild(spark):
     root = scratch()
-    curated = K.curate_all(clean_two_patients(spark), STUDY)
+    curated = K.curate_all(clean_registry(spark), STUDY)
     written = L.write_curated(curated, root)
-    assert {r["site_id"] for r in written.collect()} == {"SITE_01"}
+    assert {r["site_id"] for r in written.collect()} == {"SITE_03", "SITE_06"}
     moved = {k: v.withColumn("site_id", F.lit("01")) for k, v in curated.items()}
     L.write_curated(moved, root)
     back = L.read_curated(spark, root)
     # The rebuild leaves no partition of the vanished site and keeps "01" as text.
     assert {r["site_id"] for r in back["patients"].collect()} == {"01"}
-    assert back["patients"].where("site_id = '01'").count() == 2
+    assert back["patients"].where("site_id = '01'").count() == 3
     assert dict(back["injections"].dtypes)["injection_date"] == "date"
 
 
 def test_gate_failure_writes_findings_but_no_curated_rows(spark):
     root = scratch()
-    tables = clean_two_patients(spark)
-    tables["injections"] = tables["injections"].withColumn("injection_date", F.lit("2023-01-01"))
+    tables = clean_registry(spark)
+    tables["injections"] = tables["injections"].withColumn("injection_date", F.lit("2021-01-01"))
     rows = {r["table_name"]: r for r in validate_transform(spark, tables, root, STUDY).collect()}
     assert {r["gate"] for r in rows.values()} == {"FAIL"}
     assert all(r["rows_curated"] == 0 for r in rows.values())
@@ -56,9 +56,9 @@ def test_gate_failure_writes_findings_but_no_curated_rows(spark):
 
 def test_study_run_stages_and_append_only_audit(spark):
     root = scratch()
-    tables = clean_two_patients(spark)
+    tables = clean_registry(spark)
     first = {r["stage"]: r for r in run_study(spark, tables, root, STUDY, "run-a").collect()}
-    assert first["curate"]["status"] == "done"
+    assert {first[s]["status"] for s in first} == {"done"}
     run_study(spark, tables, root, STUDY, "run-b")
     audit = L.read_audit(spark, root)
     assert {r["run_id"] for r in audit.select("run_id").distinct().collect()} == {"run-a", "run-b"}
@@ -79,3 +79,24 @@ def test_streaming_intake_is_exactly_once_across_restarts(spark, root):
     curated = {r["delivery_id"] for r in first if r["outcome"] == "curated"}
     stored = read_latest(spark, f"{out}/curated/patients").select("delivery_id").distinct().collect()
     assert {r["delivery_id"] for r in stored} == curated
+
+
+def test_a_first_batch_without_a_clean_delivery_is_recorded(spark, root):
+    folder = f"{root}/sf0.001"
+    tables = {t: spark.read.parquet(f"{folder}/{t}.parquet")
+              for t in ("patients", "encounters", "diagnoses", "injections", "visual_acuity")}
+    tables["injections"] = tables["injections"].withColumn("injection_date", F.lit("1999-01-01"))
+    out, ckpt = scratch(), scratch()
+    for _ in range(2):
+        got = run_arrivals(spark, f"{folder}/landing_files.parquet", tables, out, STUDY, ckpt).collect()
+        assert got and "curated" not in {r["outcome"] for r in got}
+    failures = read_latest(spark, f"{out}/failure_class")
+    assert failures.count() == len(got) and {"failed_tables", "warnings"} <= set(failures.columns)
+
+
+def test_published_csv_keeps_outer_white_space(spark):
+    root = scratch()
+    cohort = spark.createDataFrame([(" K1 ", ""), ("K2", None)], "patient_id string, race string")
+    saved = L.publish_cohort(cohort, root, STUDY)
+    back = L.read_published_csv(spark, root, STUDY, cohort.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, saved.collect()))

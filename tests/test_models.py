@@ -164,3 +164,17 @@ def test_chi_square_tail():
     assert chi2_sf(3.841459, 1) == pytest.approx(0.05, abs=1e-6)
     assert chi2_sf(5.991465, 2) == pytest.approx(0.05, abs=1e-6)
     assert chi2_sf(50.0, 12) == pytest.approx(1.40e-6, rel=0.05)
+
+
+def test_separated_outcomes_count_as_failed_fits_at_any_scale(spark):
+    rows = [(f"p{i}", i % 2, 1 if i % 2 else i % 4 // 2, (i % 7) * 1e-4) for i in range(80)]  # all exposed improve
+    df = spark.createDataFrame(rows, "patient_id string, exposed int, improved int, small double").cache()
+    assert not fit_logistic(df, "improved", ["exposed"]).converged
+    flipped = df.withColumn("y", F.when(F.col("patient_id").isin("p1", "p3"), 0).otherwise(F.col("improved")))
+    fit = fit_logistic(flipped, "y", ["exposed", "small"])
+    assert fit.converged and abs(fit.coef[2]) > 30  # large only because the column's scale is small
+
+
+def test_quantile_of_a_large_block_of_ties_needs_no_ranking(spark):
+    df = spark.range(1000).select(F.when(F.col("id") < 900, 5.0).otherwise(F.col("id").cast("double")).alias("x"))
+    assert exact_quantile(df, "x", 0.5, max_rows=50) == 5.0

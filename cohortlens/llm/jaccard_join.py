@@ -2,15 +2,16 @@
 
 Two sets of hashed n-grams (tokens) that are similar enough miss few of each other's tokens. So in
 one order of all tokens, a long enough prefix of each set must share something with the other's:
-- rare tokens come first and are indexed alone;
+- rare tokens come first, those with an uncommon word before the others, and are indexed alone;
 - frequent tokens follow, dealt into classes of a few per set, and are indexed as pairs within a
   class. Losing all pairs of a class takes all but one of its tokens, so each class extends the
   prefix by one token. Passages that thousands of documents share thus meet on few keys.
 
 Documents with equal sets are one node. Nodes that share a key are candidates. Counts of tokens by the
 first bits of their hashes bound how much two sets can have in common, which rules out most pairs
-before any set moves; the exact overlap of the sets decides on the others. To link a large group of near copies without forming all its pairs, each node
-is first compared with the smallest node of one of its keys, then with those of its other keys, and
+before any set moves; the exact overlap of the sets decides on the others.
+
+To link a large group of near copies without forming all its pairs, each node is first compared with the smallest node of one of its keys, then with those of its other keys, and
 only nodes that are still apart from the smallest node of a key meet all others there. No link
 between nodes that are not already connected is skipped, so the components are exact.
 """
@@ -31,30 +32,30 @@ from cohortlens.session import materialize
 U = np.uint64
 COUNT_ROWS = 1 << 21  # tokens counted together in one task before their counts are sent on
 MAX_FREQUENT = 1 << 20  # the frequent tokens sent to every task; more count as rare, which only costs time
-SMALL = 6  # sets below 2**SMALL tokens index frequent tokens alone as well
+SMALL = 6  # sets below 2**SMALL tokens have one class
 FILTER_WORDS = 1 << 17
 
 
 def token_sets(texts: pa.Array, shingle: int, frequent: np.ndarray | None = None) -> Iterator[tuple]:
-    """The sorted distinct n-gram hashes of each text, and which of them are frequent or have only
-    frequent words (``frequent``: sorted hashes of both). A text of fewer words is one token; a text
+    """The sorted distinct n-gram hashes of each text, and the tier of each: 0 with a rare word, 1 with
+    frequent words only, 2 if itself frequent (``frequent``: sorted hashes of words and n-grams). A text of fewer words is one token; a text
     without words has none."""
     words = Words(texts, lower=True)
     hashes, first = words.windows(shingle)
-    marks = np.zeros(len(hashes), bool)
+    tiers = np.zeros(len(hashes), np.int8)
     if frequent is not None and len(frequent) and len(hashes):
         rare_words = np.concatenate([[0], np.cumsum(~_among(words.hashes, frequent))])
-        marks = (rare_words[first + shingle] == rare_words[first]) | _among(hashes, frequent)
+        tiers = np.where(_among(hashes, frequent), 2, rare_words[first + shingle] == rare_words[first]).astype(np.int8)
     borders = np.searchsorted(first, words.offsets)
     for i in range(len(texts)):
         lo, hi = borders[i], borders[i + 1]
         if lo < hi:
             tokens, at = np.unique(hashes[lo:hi], return_index=True)
-            yield tokens, marks[lo:hi][at]
+            yield tokens, tiers[lo:hi][at]
         elif words.offsets[i] < words.offsets[i + 1]:
-            yield words.whole(i), np.zeros(1, bool)
+            yield words.whole(i), np.zeros(1, np.int8)
         else:
-            yield hashes[:0], marks[:0]
+            yield hashes[:0], tiers[:0]
 
 
 def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -69,7 +70,11 @@ def node_of(tokens: np.ndarray) -> int:
 
 def _class_pairs(tokens: np.ndarray, level: int, need: int) -> np.ndarray:
     """Pairs of frequent tokens within classes, from the first class on until ``need`` are covered."""
-    group = mix(tokens ^ U(level)) >> U(64 - (level - 1))
+    if level < SMALL:  # one class
+        tokens = tokens[:need + 1]
+        group = np.zeros(len(tokens), U)
+    else:
+        group = mix(tokens ^ U(level)) >> U(64 - (level - 1))
     order = np.lexsort((tokens, group))
     tokens, group = tokens[order], group[order]
     new = np.concatenate([[True], group[1:] != group[:-1]])
@@ -86,19 +91,20 @@ def _class_pairs(tokens: np.ndarray, level: int, need: int) -> np.ndarray:
     return np.concatenate([tokens[:0], *out])
 
 
-def prefix_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The index keys of a sorted token set; ``frequent`` marks its frequent tokens."""
+def prefix_keys(tokens: np.ndarray, tiers: np.ndarray, percent: int) -> np.ndarray:
+    """The index keys of a sorted token set with the tier of each token."""
     n = len(tokens)
     need = n - -(-percent * n // 100) + 1  # more tokens than a similar set can miss
-    rare = tokens[~frequent][:need]
+    rare = np.concatenate([tokens[tiers == 0], tokens[tiers == 1]])[:need]
     need -= len(rare)
     if not need:
         return rare
-    common = tokens[frequent]
+    common = tokens[tiers == 2]
     keys = [rare]
     # classes depend on the larger set of a pair, which may be in the next level of size
     for level in {n.bit_length() - 1, (100 * n // percent).bit_length() - 1}:
-        keys.append(common[:need] if level < SMALL else _class_pairs(common, level, need))
+        if len(common) > 1:  # a set of one token has equal sets only
+            keys.append(_class_pairs(common, level, need))
     return np.unique(np.concatenate(keys))
 
 
@@ -158,7 +164,7 @@ def _keys(docs: DataFrame, shingle: int, percent: int, frequent: np.ndarray) ->
         for batch in chunks(batches):
             sets = [s for s in token_sets(batch.column("text"), shingle, known.value) if len(s[0])]
             if sets:
-                keys = [prefix_keys(tokens, marks, percent) for tokens, marks in sets]
+                keys = [prefix_keys(tokens, tiers, percent) for tokens, tiers in sets]
                 sizes = [len(k) for k in keys]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)),

@@ -66,12 +66,12 @@ def test_similar_documents_match_a_comparison_of_all_pairs(docs, texts):
 
 def test_similar_sets_share_a_key_even_if_all_tokens_are_frequent():
     rng = np.random.default_rng(3)
-    for n in (1, 7, 40, 70, 130, 900):
+    for n in (2, 7, 13, 40, 55, 64, 70, 130, 900):
         a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
         lost = len(a) * 15 // 100
         b = np.sort(rng.permutation(a)[lost:])
         for frequent in (0.0, 0.5, 1.0):
-            hot = a % np.uint64(1000) < frequent * 1000
+            hot = np.where(a % np.uint64(1000) < frequent * 1000, 2, a % np.uint64(2)).astype(np.int8)
             keys = jaccard_join.prefix_keys(a, hot, 85), jaccard_join.prefix_keys(b, hot[np.isin(a, b)], 85)
             assert np.intersect1d(*keys).size
 

@@ -3,14 +3,18 @@
 Two sets of hashed n-grams (tokens) that are similar enough miss few of each other's tokens. So in
 one order of all tokens, a long enough prefix of each set must share something with the other's:
 - rare tokens come first, those with an uncommon word before the others, and are indexed alone;
-- frequent tokens follow, dealt into classes of a few per set, and are indexed as pairs within a
-  class. Losing all pairs of a class takes all but one of its tokens, so each class extends the
-  prefix by one token. Passages that thousands of documents share thus meet on few keys.
+- frequent tokens follow, the less frequent first, dealt into classes of a few per set, and are
+  indexed as pairs within a class. Losing all pairs of a class takes all but one of its tokens, so
+  each class extends the prefix by one token. Passages that thousands of documents share thus come
+  last and meet on few keys.
 
 Documents with equal sets are one node. Nodes that share a key are candidates. Counts of tokens by the
 first bits of their hashes bound how much two sets can have in common, which rules out most pairs
 before any set moves; the exact overlap of the sets decides on the others.
 
+An entry also says how many tokens of its set come before its key. If that key is the first that two sets
+share, all those tokens are missing from the other set, so an entry only meets sets of sizes that allow it.
+
 To link a large group of near copies without forming all its pairs, each node is first compared with the smallest node of one of its keys, then with those of its other keys, and
 only nodes that are still apart from the smallest node of a key meet all others there. No link
 between nodes that are not already connected is skipped, so the components are exact.
@@ -34,18 +38,23 @@ COUNT_ROWS = 1 << 21  # tokens counted together in one task before their counts
 MAX_FREQUENT = 1 << 20  # the frequent tokens sent to every task; more count as rare, which only costs time
 SMALL = 6  # sets below 2**SMALL tokens have one class
 FILTER_WORDS = 1 << 17
+SIZE_CLASSES = 25  # sizes of one class differ by a 25th of their logarithm, about 4%
+BANDS, STEPS = 3, 32  # frequent tokens have BANDS * STEPS tiers, by the logarithm of their count
 
 
-def token_sets(texts: pa.Array, shingle: int, frequent: np.ndarray | None = None) -> Iterator[tuple]:
+def token_sets(texts: pa.Array, shingle: int, frequent: np.ndarray | None = None,
+               frequent_tiers: np.ndarray | None = None) -> Iterator[tuple]:
     """The sorted distinct n-gram hashes of each text, and the tier of each: 0 with a rare word, 1 with
-    frequent words only, 2 if itself frequent (``frequent``: sorted hashes of words and n-grams). A text of fewer words is one token; a text
-    without words has none."""
+    frequent words only, from 2 on if itself frequent (``frequent``: sorted hashes of words and n-grams,
+    with the tier of each). A text of fewer words is one token; a text without words has none."""
     words = Words(texts, lower=True)
     hashes, first = words.windows(shingle)
     tiers = np.zeros(len(hashes), np.int8)
     if frequent is not None and len(frequent) and len(hashes):
         rare_words = np.concatenate([[0], np.cumsum(~_among(words.hashes, frequent))])
-        tiers = np.where(_among(hashes, frequent), 2, rare_words[first + shingle] == rare_words[first]).astype(np.int8)
+        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+        tiers = np.where(frequent[at] == hashes, frequent_tiers[at],
+                         rare_words[first + shingle] == rare_words[first]).astype(np.int8)
     borders = np.searchsorted(first, words.offsets)
     for i in range(len(texts)):
         lo, hi = borders[i], borders[i + 1]
@@ -68,44 +77,51 @@ def node_of(tokens: np.ndarray) -> int:
         return int(mix(np.array([mix(tokens).sum(dtype=U) + U(len(tokens))], U)).view(np.int64)[0])
 
 
-def _class_pairs(tokens: np.ndarray, level: int, need: int) -> np.ndarray:
-    """Pairs of frequent tokens within classes, from the first class on until ``need`` are covered."""
+def _class_pairs(tokens: np.ndarray, tiers: np.ndarray, level: int, need: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of frequent tokens within classes, from the first class on until ``need`` are covered, and
+    how many tokens a set loses if a pair is the first that it keeps."""
     if level < SMALL:  # one class
-        tokens = tokens[:need + 1]
+        first = np.lexsort((tokens, tiers))[:need + 1]
+        tokens, tiers = tokens[first], tiers[first]
         group = np.zeros(len(tokens), U)
     else:
-        group = mix(tokens ^ U(level)) >> U(64 - (level - 1))
-    order = np.lexsort((tokens, group))
+        band = ((tiers - 2) // STEPS).astype(U)
+        group = (band << U(level - 2)) | (mix(tokens ^ U(level)) >> U(64 - (level - 2)))
+    order = np.lexsort((tokens, tiers, group))
     tokens, group = tokens[order], group[order]
     new = np.concatenate([[True], group[1:] != group[:-1]])
     covered = np.cumsum(~new)  # all but one token of each class
     enough = np.searchsorted(covered, need)
     stop = np.searchsorted(group, group[min(enough, len(group) - 1)], side="right")
     tokens, group = tokens[:stop], group[:stop]
-    out = []
+    pairs, lost = [tokens[:0]], [covered[:0]]
     for apart in range(1, len(tokens)):
         same = group[apart:] == group[:-apart]
         if not same.any():
             break
-        out.append(mix(tokens[:-apart][same] * U(0x9E3779B97F4A7C15) + tokens[apart:][same] + U(level)))
-    return np.concatenate([tokens[:0], *out])
+        pairs.append(mix(tokens[:-apart][same] * U(0x9E3779B97F4A7C15) + tokens[apart:][same] + U(level)))
+        lost.append(covered[:stop][apart:][same] - 1)
+    return np.concatenate(pairs), np.concatenate(lost)
 
 
-def prefix_keys(tokens: np.ndarray, tiers: np.ndarray, percent: int) -> np.ndarray:
-    """The index keys of a sorted token set with the tier of each token."""
+def prefix_keys(tokens: np.ndarray, tiers: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The index keys of a sorted token set with the tier of each token, and for each key how many
+    tokens the set has lost to a similar one if no earlier key is shared."""
     n = len(tokens)
     need = n - -(-percent * n // 100) + 1  # more tokens than a similar set can miss
     rare = np.concatenate([tokens[tiers == 0], tokens[tiers == 1]])[:need]
     need -= len(rare)
+    keys, lost = [rare], [np.arange(len(rare))]
     if not need:
-        return rare
-    common = tokens[tiers == 2]
-    keys = [rare]
+        return rare, lost[0]
+    common = tiers >= 2
     # classes depend on the larger set of a pair, which may be in the next level of size
     for level in {n.bit_length() - 1, (100 * n // percent).bit_length() - 1}:
-        if len(common) > 1:  # a set of one token has equal sets only
-            keys.append(_class_pairs(common, level, need))
-    return np.unique(np.concatenate(keys))
+        if common.sum() > 1:  # a set of one token has equal sets only
+            pairs, before = _class_pairs(tokens[common], tiers[common], level, need)
+            keys.append(pairs)
+            lost.append(before + len(rare))
+    return np.concatenate(keys), np.concatenate(lost)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -131,9 +147,9 @@ def _members(docs: DataFrame, shingle: int) -> DataFrame:
     return materialize(_texts(docs).mapInArrow(name, "doc_id long, n long, node long, sketch array<tinyint>"), "token-sets")
 
 
-def frequent_tokens(docs: DataFrame, shingle: int, least: int = 10) -> np.ndarray:
-    """The most frequent n-grams and words, as sorted hashes. Tasks count all of them and send on
-    those that repeat."""
+def frequent_tokens(docs: DataFrame, shingle: int, least: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams and words, as sorted hashes, and the tier of each. Tasks count all of
+    them and send on those that repeat."""
 
     def repeats(parts: list[np.ndarray]) -> pa.RecordBatch:
         tokens, n = np.unique(np.concatenate(parts), return_counts=True)
@@ -152,26 +168,31 @@ def frequent_tokens(docs: DataFrame, shingle: int, least: int = 10) -> np.ndarra
             yield repeats(held)
 
     counts = _texts(docs).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "token").limit(MAX_FREQUENT).select("token").toArrow()
-    return np.sort(top["token"].to_numpy().view(U))
+    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "token").limit(MAX_FREQUENT).toArrow()
+    tokens, n = top["token"].to_numpy().view(U), np.log(top["n"].to_numpy())
+    share = (n - n.min(initial=np.inf)) / max(np.ptp(n), 1e-9) if len(n) else n
+    tiers = 2 + np.minimum(share * BANDS * STEPS, BANDS * STEPS - 1).astype(np.int8)
+    order = np.argsort(tokens)
+    return tokens[order], tiers[order]
 
 
-def _keys(docs: DataFrame, shingle: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``key``, ``node`` and number of tokens of every index entry."""
+def _keys(docs: DataFrame, shingle: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``key``, ``node``, number of tokens and of those ``lost`` before the key, of every index entry."""
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            sets = [s for s in token_sets(batch.column("text"), shingle, known.value) if len(s[0])]
+            sets = [s for s in token_sets(batch.column("text"), shingle, *known.value) if len(s[0])]
             if sets:
-                keys = [prefix_keys(tokens, tiers, percent) for tokens, tiers in sets]
+                keys, lost = zip(*(prefix_keys(tokens, tiers, percent) for tokens, tiers in sets), strict=True)
                 sizes = [len(k) for k in keys]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)),
                      pa.array(np.repeat([node_of(tokens) for tokens, _ in sets], sizes)),
-                     pa.array(np.repeat([len(tokens) for tokens, _ in sets], sizes))], ["key", "node", "n"])
+                     pa.array(np.repeat([len(tokens) for tokens, _ in sets], sizes)),
+                     pa.array(np.concatenate(lost))], ["key", "node", "n", "lost"])
 
-    return _texts(docs).mapInArrow(index, "key long, node long, n long")
+    return _texts(docs).mapInArrow(index, "key long, node long, n long, lost long")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
@@ -214,6 +235,23 @@ def _similar(docs: DataFrame, members: DataFrame, pairs: DataFrame, shingle: int
     return materialize(both.where(_enough(common, F.size("x"), F.size("y"), percent)).select("a", "b"), "similar")
 
 
+def _still_apart(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents that share a key, aren't connected yet and may be similar. One
+    of the two is apart from the centre of the key. It is sent to the size classes of its possible
+    partners only."""
+    size_class = F.floor(F.log("n") * SIZE_CLASSES)
+    least, most = F.col("m") * percent / 100 - 0.5, F.col("m") * 100 / percent + 0.5
+    apart = (placed.where("root <> centre_root")
+             .select("key", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("lost").alias("gone"), F.col("root").alias("p"))
+             .withColumn("size", F.explode(F.sequence(F.floor(F.log(least) * SIZE_CLASSES), F.floor(F.log(most) * SIZE_CLASSES))))
+             .where(_enough(F.col("m") - F.col("gone"), F.col("m"), F.exp(F.col("size") / SIZE_CLASSES) - 1, percent)))
+    others = placed.where("doc_id <> centre").withColumn("size", size_class)
+    common = F.least(F.col("m") - F.col("gone"), F.col("n") - F.col("lost"))
+    return (apart.join(others, ["key", "size"])
+            .where((F.col("p") != F.col("root")) & _enough(common, F.col("m"), F.col("n"), percent))
+            .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct())
+
+
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` (size of its set of n-grams) and ``component_id`` of every row.
 
@@ -229,7 +267,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     several = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where(
         "low < high").select("key")
     # from here on, the smallest id of each node stands for it
-    shared = materialize(keys.join(several, "key").distinct().join(first, "node").select("key", "doc_id", "n"), "shared-keys")
+    shared = materialize(keys.join(several, "key").distinct().join(first, "node").select("key", "doc_id", "n", "lost"), "shared-keys")
     centres = shared.groupBy("key").agg(F.min("doc_id").alias("centre"))
     placed = materialize(shared.join(centres, "key"), "placed-keys")
 
@@ -248,11 +286,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     found = components(links)
 
     placed = materialize(rooted(rooted(placed, "doc_id", "root"), "centre", "centre_root"), "rooted-keys")
-    apart = placed.where("root <> centre_root").select("key", F.col("doc_id").alias("a"), F.col("n").alias("m"),
-                                                       F.col("root").alias("p"))
-    rest = (apart.join(placed, "key").where((F.col("p") != F.col("root")) & (F.col("doc_id") != F.col("centre"))
-                                            & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
-            .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct())
+    rest = _still_apart(placed, percent)
     found = components(links.union(_similar(docs, members, rest, shingle, percent)))
 
     named = first.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -64,16 +64,24 @@ def test_similar_documents_match_a_comparison_of_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_similar_sets_share_a_key_even_if_all_tokens_are_frequent():
+def test_similar_sets_share_a_key_early_enough_even_if_all_tokens_are_frequent():
     rng = np.random.default_rng(3)
-    for n in (2, 7, 13, 40, 55, 64, 70, 130, 900):
-        a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
-        lost = len(a) * 15 // 100
-        b = np.sort(rng.permutation(a)[lost:])
-        for frequent in (0.0, 0.5, 1.0):
-            hot = np.where(a % np.uint64(1000) < frequent * 1000, 2, a % np.uint64(2)).astype(np.int8)
-            keys = jaccard_join.prefix_keys(a, hot, 85), jaccard_join.prefix_keys(b, hot[np.isin(a, b)], 85)
-            assert np.intersect1d(*keys).size
+    for n in (2, 7, 13, 40, 55, 64, 70, 130, 900) * 20:
+        every = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        tiers = rng.choice([rng.integers(0, 2, len(every)), rng.integers(0, 98, len(every)), rng.integers(2, 98, len(every)),
+                            np.full(len(every), 5)]).astype(np.int8)
+        lost = len(every) * 15 // 100
+        ours = rng.integers(0, lost + 1)  # both sets lack some tokens of their union
+        order = rng.permutation(len(every))
+        sides = [np.sort(order[ours:]), np.sort(np.concatenate([order[:ours], order[lost:]]))]
+        found = []
+        for at in sides:
+            keys, before = jaccard_join.prefix_keys(every[at], tiers[at], 85)
+            found.append(dict(zip(keys.tolist(), before.tolist(), strict=True)))
+        common = len(every) - lost
+        shared = [k for k in found[0] if k in found[1] and all(
+            len(at) - before[k] >= common for at, before in zip(sides, found, strict=True))]
+        assert shared or len(every) - lost == 1 or np.array_equal(*sides)
 
 
 def test_repeated_passages_match_a_plain_search(docs, texts, empty):

@@ -42,19 +42,37 @@ SIZE_CLASSES = 25  # sizes of one class differ by a 25th of their logarithm, abo
 BANDS, STEPS = 3, 32  # frequent tokens have BANDS * STEPS tiers, by the logarithm of their count
 
 
-def token_sets(texts: pa.Array, shingle: int, frequent: np.ndarray | None = None,
-               frequent_tiers: np.ndarray | None = None) -> Iterator[tuple]:
+class Frequent:
+    """Sorted hashes of frequent words and n-grams, with the tier of each (from 2 on)."""
+
+    def __init__(self, hashes: np.ndarray, tiers: np.ndarray):
+        self.hashes, self.tiers = hashes, tiers
+        self.first_bits = np.zeros(1 << 23, bool)  # rules out most rare hashes without a search
+        self.first_bits[hashes >> U(41)] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return self.first_bits[hashes >> U(41)]
+
+    def tiers_of(self, hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The tier of each hash, or its value in ``others`` if it isn't frequent."""
+        tiers = others.astype(np.int8)
+        near = np.flatnonzero(self.may_hold(hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes[near]), len(self.hashes) - 1)
+        held = self.hashes[at] == hashes[near]
+        tiers[near[held]] = self.tiers[at[held]]
+        return tiers
+
+
+def token_sets(texts: pa.Array, shingle: int, frequent: Frequent | None = None) -> Iterator[tuple]:
     """The sorted distinct n-gram hashes of each text, and the tier of each: 0 with a rare word, 1 with
-    frequent words only, from 2 on if itself frequent (``frequent``: sorted hashes of words and n-grams,
-    with the tier of each). A text of fewer words is one token; a text without words has none."""
+    words that are probably all frequent, from 2 on if itself frequent. A text of fewer words is one
+    token; a text without words has none."""
     words = Words(texts, lower=True)
     hashes, first = words.windows(shingle)
     tiers = np.zeros(len(hashes), np.int8)
-    if frequent is not None and len(frequent) and len(hashes):
-        rare_words = np.concatenate([[0], np.cumsum(~_among(words.hashes, frequent))])
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        tiers = np.where(frequent[at] == hashes, frequent_tiers[at],
-                         rare_words[first + shingle] == rare_words[first]).astype(np.int8)
+    if frequent is not None and len(frequent.hashes):
+        rare_words = np.concatenate([[0], np.cumsum(~frequent.may_hold(words.hashes))])
+        tiers = frequent.tiers_of(hashes, rare_words[first + shingle] == rare_words[first])
     borders = np.searchsorted(first, words.offsets)
     for i in range(len(texts)):
         lo, hi = borders[i], borders[i + 1]
@@ -67,10 +85,6 @@ def token_sets(texts: pa.Array, shingle: int, frequent: np.ndarray | None = None
             yield hashes[:0], tiers[:0]
 
 
-def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
-
-
 def node_of(tokens: np.ndarray) -> int:
     """One 64-bit name per token set."""
     with np.errstate(over="ignore"):
@@ -78,16 +92,16 @@ def node_of(tokens: np.ndarray) -> int:
 
 
 def _class_pairs(tokens: np.ndarray, tiers: np.ndarray, level: int, need: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of frequent tokens within classes, from the first class on until ``need`` are covered, and
+    """Pairs of frequent tokens (sorted) within classes, from the first class on until ``need`` are covered, and
     how many tokens a set loses if a pair is the first that it keeps."""
     if level < SMALL:  # one class
-        first = np.lexsort((tokens, tiers))[:need + 1]
+        first = np.argsort(tiers, kind="stable")[:need + 1]
         tokens, tiers = tokens[first], tiers[first]
         group = np.zeros(len(tokens), U)
     else:
         band = ((tiers - 2) // STEPS).astype(U)
         group = (band << U(level - 2)) | (mix(tokens ^ U(level)) >> U(64 - (level - 2)))
-    order = np.lexsort((tokens, tiers, group))
+    order = np.argsort((group << U(7)) | tiers.astype(U), kind="stable")
     tokens, group = tokens[order], group[order]
     new = np.concatenate([[True], group[1:] != group[:-1]])
     covered = np.cumsum(~new)  # all but one token of each class
@@ -181,8 +195,9 @@ def _keys(docs: DataFrame, shingle: int, percent: int, frequent: tuple[np.ndarra
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = Frequent(*known.value)
         for batch in chunks(batches):
-            sets = [s for s in token_sets(batch.column("text"), shingle, *known.value) if len(s[0])]
+            sets = [s for s in token_sets(batch.column("text"), shingle, common) if len(s[0])]
             if sets:
                 keys, lost = zip(*(prefix_keys(tokens, tiers, percent) for tokens, tiers in sets), strict=True)
                 sizes = [len(k) for k in keys]

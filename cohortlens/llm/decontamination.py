@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.words import Words, chunks
+from cohortlens.llm.words import Words, chunks, in_small_batches
 
 SHINGLE = 5
 BLOCKS = 8
@@ -129,7 +129,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, bl
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(
         "item_id is not null and text is not null").distinct()
     blocks = max(1, -(-items.count() // block_items))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)

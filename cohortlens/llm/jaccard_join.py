@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
-from cohortlens.llm.words import Words, chunks, mix
+from cohortlens.llm.words import Words, chunks, in_small_batches, mix
 from cohortlens.session import materialize
 
 U = np.uint64
@@ -139,7 +139,7 @@ def prefix_keys(tokens: np.ndarray, tiers: np.ndarray, percent: int) -> tuple[np
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return in_small_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
 def _members(docs: DataFrame, shingle: int) -> DataFrame:

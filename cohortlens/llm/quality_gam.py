@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cohortlens.llm.words import Words, chunks, utf8
+from cohortlens.llm.words import Words, chunks, in_small_batches, utf8
 
 FEATURES = ["log_bytes", "letters", "digits", "spaces", "stops", "symbols", "capitals", "log_lines", "word_bytes",
             "long_words", "symbol_words", "distinct_words", "repeated_words", "line_bytes"]
@@ -187,7 +187,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(list(x), pa.list_(pa.float64()))],
                                              ["label", "x"])
 
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = in_small_batches(docs.select("doc_id", F.col("text").cast("string")))
     rows = texts.join(F.broadcast(known), "doc_id").mapInArrow(measure, "label double, x array<double>").toArrow()
     x = np.array(rows["x"].to_pylist(), float).reshape(-1, len(FEATURES))
     order = np.lexsort(x.T)  # the fit doesn't depend on the order of the rows
@@ -203,5 +203,5 @@ def with_score(docs: DataFrame, model: Additive) -> DataFrame:
             score = pa.array(model.score(features(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([*batch.columns, score], [*batch.schema.names, "score"])
 
-    rows = docs.drop("score")
+    rows = in_small_batches(docs.drop("score"))
     return rows.mapInArrow(rate, StructType([*rows.schema, StructField("score", DoubleType())]))

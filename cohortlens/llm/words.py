@@ -12,7 +12,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 CHUNK_BYTES = 1 << 20
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -120,6 +122,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, to be sent to Python in batches of at most ``BATCH_BYTES`` or one row. That holds for the
+    whole session, unless it has a limit of its own."""
+    settings = texts.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return texts
+
+
 def chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
            size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text; a longer text comes alone."""

@@ -231,6 +231,25 @@ def table_one(spark, folder):
     return E.table_one(_design(spark, folder))
 
 
+def table_one_unrounded(spark, folder):
+    """Table 1 per drug with full precision."""
+    from cohortlens.operators import effects as E
+    return E.table_one_unrounded(_design(spark, folder)).withColumnRenamed("arm", "treatment")
+
+
+def retention_by_baseline_quartile(spark, folder):
+    """Who has a 12-month measurement, by baseline sight and drug."""
+    from cohortlens.operators import persistence as P
+    return P.retention_by_baseline_quartile(_parts(spark, folder), STUDY)
+
+
+def treatment_switching(spark, folder):
+    """How many cohort patients got the other study drug within a year."""
+    from cohortlens.operators import persistence as P
+    parts = _parts(spark, folder)
+    return P.treatment_switching(C.assemble_cohort(parts, STUDY), parts["study_injections"], STUDY)
+
+
 def _effect(fn_name):
     def run(spark, folder):
         from cohortlens.operators import effects as E

@@ -26,8 +26,13 @@ PATTERNS = {
 }
 _SPACE = r"\x20\x09-\x0D"
 _WORD = rf"[^{_SPACE}0-9@]*+[0-9@][^{_SPACE}]*+"  # a word with a digit or an at sign
-IDENTIFIER = rf"(?:\G|(?<![^{_SPACE}])){_WORD}(?:\x20{_WORD})*+"
-LONGEST = 64  # characters of an identifier, and of the context in which its cue is sought
+RUN = rf"(?:\G|(?<![^{_SPACE}])){_WORD}(?:[{_SPACE}]++{_WORD})*+"  # identifiers side by side
+_MARK = rf"[^{_SPACE}0-9@\p{{L}}]*+"
+_SHORT, _LONG = (rf"(?:{_MARK}[0-9]){{{n}}}+{_MARK}(?![^{_SPACE}])" for n in ("1,5", "6,"))  # groups of digits
+# One of a run: groups of digits that belong together, with one long group at most, or else a single word.
+IDENTIFIER = (rf"(?<![^{_SPACE},;|])(?:{_SHORT}(?:\x20{_SHORT})*+(?:\x20{_LONG})?+|{_LONG}(?:(?:\x20{_SHORT})++(?!\x20{_LONG}))?+"
+              rf"|[^{_SPACE},;|0-9@]*+[0-9@][^{_SPACE},;|]*+)")
+CONTEXT = 64  # characters before an identifier in which its cue is sought
 
 
 def _luhn(digits: Column) -> Column:
@@ -56,7 +61,7 @@ def matches(texts: DataFrame, pattern: str, needs: str) -> DataFrame:
     cut = texts.where(F.col("text").rlike(f"[{needs}]")).select(
         "doc_id", F.split("text", pattern, -1).alias("gaps"), F.regexp_extract_all("text", F.lit(pattern), 0).alias("hits"))
     pieces = F.transform("hits", lambda h, i: F.struct(
-        h.alias("hit"), F.length(F.get("gaps", i)).alias("gap"), F.right(F.get("gaps", i), F.lit(LONGEST)).alias("before")))
+        h.alias("hit"), F.length(F.get("gaps", i)).alias("gap"), F.right(F.get("gaps", i), F.lit(CONTEXT)).alias("before")))
     rows = cut.where(F.size("hits") > 0).select("doc_id", F.posexplode(pieces).alias("at", "m")).select("doc_id", "at", "m.*")
     so_far = Window.partitionBy("doc_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("hit")).over(so_far)
@@ -73,41 +78,66 @@ def fixed_spans(texts: DataFrame) -> DataFrame:
     return found
 
 
+def _identifiers(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Every identifier behind a cue: ``doc_id``, ``run`` (where its run starts), ``cue``, ``name``, ``start``,
+    ``end`` and ``kind``, which is null unless it is one of the ``known`` spans."""
+    cue = F.lower(F.regexp_extract("before", rf"([^{_SPACE}]++)[{_SPACE}]++$", 1))
+    spans = known.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "hit"))).alias("spans"))
+    inside = F.filter("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    runs = materialize(matches(texts, RUN, "0-9@").select("doc_id", cue.alias("cue"), "hit", "start", "end").where("cue <> ''")
+                       .join(spans, "doc_id", "left").withColumn("spans", inside), "identifier-runs")
+
+    def without(text: Column, span: Column) -> Column:
+        start = F.greatest(span["start"], F.col("start"))
+        length = (F.least(span["end"], F.col("end")) - start).cast("int")
+        return F.overlay(text, F.repeat(F.lit("\n"), length), (start - F.col("start") + 1).cast("int"), length)
+
+    rest = F.coalesce(F.aggregate("spans", F.col("hit"), without), F.col("hit"))
+    marks = ".,;:!?()[]{}<>\"'"
+    name = F.trim("hit", F.lit(marks))
+    start = F.col("doc_id.start") + F.col("start") + F.length("hit") - F.length(F.ltrim("hit", F.lit(marks)))
+    others = matches(runs.select(F.struct("doc_id", "start", "cue").alias("doc_id"), rest.alias("text")), IDENTIFIER, "0-9@").select(
+        "doc_id.doc_id", F.col("doc_id.start").alias("run"), "doc_id.cue", name.alias("name"), start.alias("start"),
+        (start + F.length(name)).alias("end"), F.lit(None).cast("string").alias("kind")).where(
+        F.contains("name", F.lit("@")) | (F.length(F.regexp_replace("name", "[^0-9]", "")) > 5))
+    return others.union(runs.select("doc_id", F.col("start").alias("run"), "cue", F.explode("spans").alias("s")).select(
+        "doc_id", "run", "cue", F.trim("s.hit", F.lit(marks)), "s.start", "s.end", "s.kind"))
+
+
 def discovered_spans(texts: DataFrame, known: DataFrame, rounds: int = 3, support: int = 3,
                      least: float = 0.5) -> DataFrame:
     """Spans like those of ``known`` that only their cues give away.
 
-    A cue is the word before an identifier. Its confidence in a kind is the sum of the scores of the
-    identifiers of that kind behind it, over all its occurrences in the corpus; it counts from
-    ``support`` distinct identifiers and confidence ``least`` on. An identifier scores one minus the
-    chance that all its cues are wrong.
+    A cue is the word before an identifier, or before a run of them. Its confidence in a kind is the sum
+    over its occurrences in the corpus of the best score that an identifier of that kind has behind it; it
+    counts from ``support`` distinct identifiers and confidence ``least`` on. An identifier scores one minus
+    the chance that all its cues are wrong.
     """
-    cue = F.lower(F.regexp_extract("before", rf"([^{_SPACE}]++)[{_SPACE}]++$", 1))
-    marks = ".,;:!?()[]{}<>\"'"
-    name = F.trim("hit", F.lit(marks))
-    seen = (matches(texts, IDENTIFIER, "0-9@").where(F.length("hit") <= LONGEST)
-            .withColumn("lead", F.length("hit") - F.length(F.ltrim("hit", F.lit(marks))))
-            .select("doc_id", cue.alias("cue"), name.alias("name"), (F.col("start") + F.col("lead")).alias("start"),
-                    (F.col("start") + F.col("lead") + F.length(name)).alias("end"))
-            .where((F.col("cue") != "") & (F.contains("name", F.lit("@")) | (F.length(F.regexp_replace("name", "[^0-9]", "")) > 5))))
-    spans = known.select("doc_id", "kind", F.col("start").alias("from"), F.col("end").alias("to"))
-    overlap = (F.col("from") < F.col("end")) & (F.col("to") > F.col("start"))
-    seen = materialize(seen.join(spans, "doc_id", "left").groupBy("doc_id", "cue", "name", "start", "end").agg(
-        F.min(F.when(overlap, F.col("kind"))).alias("kind")), "identifiers")
-    cues = seen.where("kind is not null").groupBy("cue").agg(F.count_distinct("name").alias("n")).where(
-        F.col("n") >= support).select("cue")
+    seen = materialize(_identifiers(texts, known), "identifiers")
+    cues = seen.groupBy("cue").agg(F.count_distinct(F.when(F.col("kind").isNotNull(), F.col("name"))).alias("names"), F.count_distinct("doc_id", "run").alias("runs")).where(
+        F.col("names") >= support)
     words = texts.select(F.explode(F.split(F.lower("text"), rf"[{_SPACE}]+")).alias("cue"))
-    often = materialize(words.groupBy("cue").agg(F.count("*").alias("n")).join(cues, "cue", "left_semi"), "cues")
-
-    edges = seen.join(often, "cue").select("cue", "name", "n").groupBy("cue", "name", "n").agg(F.count("*").alias("times"))
+    # a cue that mostly stands before other words can't reach the confidence, whatever becomes known
+    often = materialize(words.groupBy("cue").agg(F.count("*").alias("n")).join(cues, "cue").where(
+        F.col("runs") >= least * F.col("n")).select("cue", "n"), "cues")
+
+    runs = (seen.join(often, "cue").groupBy("doc_id", "run", "cue", "n").agg(F.array_sort(F.collect_set("name")).alias("names"))
+            .groupBy("cue", "n", "names").agg(F.count("*").alias("times")))
+    one = Window.partitionBy("cue", "name").orderBy(F.desc("alone"), "list")
+    edges = materialize(runs.select("cue", "n", "times", F.md5(F.array_join("names", "\n")).alias("list"),
+                                    (F.size("names") == 1).alias("alone"), F.explode("names").alias("name"))
+                        .withColumn("first", F.row_number().over(one) == 1), "cue-edges")
+    # in a mixed run, only what looks like the kind takes it from the cue
+    fits = F.col("alone") | (F.contains("name", F.lit("@")) == (F.col("kind") == "email"))
     seeds = seen.where("kind is not null").select("name", "kind", F.lit(1.0).alias("score")).distinct()
     scored = seeds
     for _ in range(rounds):
-        sure = (edges.join(scored, "name").groupBy("cue", "kind", "n")
-                .agg(F.sum(F.col("score") * F.col("times")).alias("weight"), F.count("*").alias("names"))
+        sure = (edges.join(scored, "name").groupBy("cue", "kind", "n", "list", "times")
+                .agg(F.max("score").alias("score"), F.count_if("first").alias("names")).groupBy("cue", "kind", "n")
+                .agg(F.sum(F.col("score") * F.col("times")).alias("weight"), F.sum("names").alias("names"))
                 .where((F.col("names") >= support) & (F.col("weight") >= least * F.col("n")))
                 .select("cue", "kind", F.least(F.col("weight") / F.col("n"), F.lit(0.99)).alias("sure")))
-        behind = (edges.join(sure, "cue").groupBy("name", "kind")
+        behind = (edges.where("first").join(sure, "cue").where(fits).groupBy("name", "kind")
                   .agg((1 - F.exp(F.sum(F.log(1 - F.col("sure"))))).alias("score")).where(F.col("score") >= least))
         scored = materialize(seeds.union(behind.join(seeds, "name", "left_anti")), "scored-identifiers")
     best = scored.groupBy("name").agg(F.max_by("kind", F.struct("score", "kind")).alias("found"))

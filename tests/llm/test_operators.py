@@ -144,6 +144,23 @@ def test_personal_data_and_what_its_context_adds(spark):
     assert got[20]["base"] == "" and got[20]["added"] == "phone:13:24"
 
 
+def added_spans(spark, texts):
+    """The kind and text of everything that context adds."""
+    rows = personal_data.personal_data(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)).collect()
+    return {(personal_data.KINDS[s["rank"]], texts[r["doc_id"]][s["start"]:s["end"]]) for r in rows for s in r["added"]}
+
+
+def test_identifiers_side_by_side_are_found_one_by_one(spark):
+    # Made-up addresses and numbers.
+    texts = [f"mail: {n}@x.example now" for n in "abcd"] + [f"call +44207946001{n} now" for n in range(4)]
+    texts += ["é mail: ann@intranet bob@intranet carl@intranet dora@intranet emil@intranet", "mail: a@b.example fred@intranet",
+              "mail: a@b.example,gina@intranet;hans@intranet\nida@intranet 02079460055",
+              "call 02079460091 020 79460092 020 7946 0093", "call +442079460019, 10.0.0.1 02079460094"]
+    names = ["ann", "bob", "carl", "dora", "emil", "fred", "gina", "hans", "ida"]
+    numbers = ["02079460091", "020 79460092", "020 7946 0093", "02079460094"]
+    assert added_spans(spark, texts) == {("email", f"{n}@intranet") for n in names} | {("phone", n) for n in numbers}
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(docs, texts, empty):
     rows = sharding.shard_by_bytes(docs.where("doc_id <> 64"), shards=3).collect()
     assert len(rows) == len(texts) - 1

@@ -3,8 +3,8 @@
 Fixed patterns find e-mail addresses, IP addresses, payment card and phone numbers. These seed a
 graph between the words in front of identifiers (cues) and the identifiers behind them. A cue that
 is mostly followed by known identifiers of one kind gains confidence in that kind, and identifiers
-behind confident cues become known in turn. After a few rounds, those that the fixed patterns missed
-are added.
+behind confident cues become known in turn and support further cues. Once nothing changes any more,
+those that the fixed patterns missed are added.
 
 All of it runs as built-in column functions and joins of small rows; texts are never shuffled.
 """
@@ -104,17 +104,17 @@ def _identifiers(texts: DataFrame, known: DataFrame) -> DataFrame:
         "doc_id", "run", "cue", F.trim("s.hit", F.lit(marks)), "s.start", "s.end", "s.kind"))
 
 
-def discovered_spans(texts: DataFrame, known: DataFrame, rounds: int = 3, support: int = 3,
-                     least: float = 0.5) -> DataFrame:
+def discovered_spans(texts: DataFrame, known: DataFrame, support: int = 3, least: float = 0.5) -> DataFrame:
     """Spans like those of ``known`` that only their cues give away.
 
     A cue is the word before an identifier, or before a run of them. Its confidence in a kind is the sum
     over its occurrences in the corpus of the best score that an identifier of that kind has behind it; it
     counts from ``support`` distinct identifiers and confidence ``least`` on. An identifier scores one minus
-    the chance that all its cues are wrong.
+    the chance that all its cues are wrong. Identifiers found this way support further cues, until neither
+    identifiers nor scores change.
     """
     seen = materialize(_identifiers(texts, known), "identifiers")
-    cues = seen.groupBy("cue").agg(F.count_distinct(F.when(F.col("kind").isNotNull(), F.col("name"))).alias("names"), F.count_distinct("doc_id", "run").alias("runs")).where(
+    cues = seen.groupBy("cue").agg(F.count_distinct("name").alias("names"), F.count_distinct("doc_id", "run").alias("runs")).where(
         F.col("names") >= support)
     words = texts.select(F.explode(F.split(F.lower("text"), rf"[{_SPACE}]+")).alias("cue"))
     # a cue that mostly stands before other words can't reach the confidence, whatever becomes known
@@ -130,8 +130,8 @@ def discovered_spans(texts: DataFrame, known: DataFrame, rounds: int = 3, suppor
     # in a mixed run, only what looks like the kind takes it from the cue
     fits = F.col("alone") | (F.contains("name", F.lit("@")) == (F.col("kind") == "email"))
     seeds = seen.where("kind is not null").select("name", "kind", F.lit(1.0).alias("score")).distinct()
-    scored = seeds
-    for _ in range(rounds):
+    scored, before, total = seeds, -1, 0
+    while total > before:
         sure = (edges.join(scored, "name").groupBy("cue", "kind", "n", "list", "times")
                 .agg(F.max("score").alias("score"), F.count_if("first").alias("names")).groupBy("cue", "kind", "n")
                 .agg(F.sum(F.col("score") * F.col("times")).alias("weight"), F.sum("names").alias("names"))
@@ -140,6 +140,8 @@ def discovered_spans(texts: DataFrame, known: DataFrame, rounds: int = 3, suppor
         behind = (edges.where("first").join(sure, "cue").where(fits).groupBy("name", "kind")
                   .agg((1 - F.exp(F.sum(F.log(1 - F.col("sure"))))).alias("score")).where(F.col("score") >= least))
         scored = materialize(seeds.union(behind.join(seeds, "name", "left_anti")), "scored-identifiers")
+        # scores never fall, so an equal sum of thousandths means that nothing has changed
+        before, total = total, scored.agg(F.sum(F.round(F.col("score") * 1000).cast("long"))).first()[0] or 0
     best = scored.groupBy("name").agg(F.max_by("kind", F.struct("score", "kind")).alias("found"))
     return seen.where("kind is null").join(best, "name").select(
         "doc_id", F.col("found").alias("kind"), "start", "end").distinct()

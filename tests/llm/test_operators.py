@@ -150,6 +150,17 @@ def added_spans(spark, texts):
     return {(personal_data.KINDS[s["rank"]], texts[r["doc_id"]][s["start"]:s["end"]]) for r in rows for s in r["added"]}
 
 
+def test_discovered_identifiers_bring_in_further_cues(spark):
+    # Made-up addresses. No cue but the first stands before addresses that fixed patterns find.
+    texts = [f"mail: {n}@x.example now" for n in "abcdefghi"]
+    cues = ["mail:", "kontakt:", "write", "ask", "cc", "via"]
+    for k, (cue, following) in enumerate(zip(cues, cues[1:], strict=False)):
+        texts += [f"{c} {n}{k}@intranet now" for n in ("ann", "bob", "carl") for c in [cue] + 5 * [following]]
+    texts += ["via dora@intranet now", "nothing emil@intranet now"]
+    want = {f"{n}{k}@intranet" for n in ("ann", "bob", "carl") for k in range(5)} | {"dora@intranet"}
+    assert added_spans(spark, texts) == {("email", n) for n in want}
+
+
 def test_identifiers_side_by_side_are_found_one_by_one(spark):
     # Made-up addresses and numbers.
     texts = [f"mail: {n}@x.example now" for n in "abcd"] + [f"call +44207946001{n} now" for n in range(4)]

@@ -1,6 +1,7 @@
 """Search for benchmark items inside training documents.
 
-Every window of a document that is as long as an item is fingerprinted with SimHash over its words.
+Every window of a document that is as long as an item is fingerprinted with SimHash over its words; a
+document shorter than the item is one window as a whole.
 The fingerprints of the items are indexed in blocks of bits: two fingerprints that differ in at most
 ``RADIUS`` bits differ in at most one bit of some block, so looking up each block and its one-bit
 neighbours finds every item within the radius. A candidate counts only if the shingles of window and
@@ -101,17 +102,19 @@ class Items:
         best: dict[int, tuple] = {}
         hits = np.concatenate([[0], np.cumsum(hit)])
         for items in self.sizes:
-            inner = items.size - SHINGLE + 1
-            if items.size > len(words):
+            least_hits = np.ceil(least * (items.size - SHINGLE + 1) - 1e-9)
+            if least_hits > hits[-1]:
                 break
-            enough = hits[inner:] - hits[:-inner] >= np.ceil(least * inner - 1e-9)
+            size = min(items.size, len(words))
+            inner = size - SHINGLE + 1
+            enough = hits[inner:] - hits[:-inner] >= least_hits
             starts = np.flatnonzero(enough)
             for part in np.split(starts, np.flatnonzero(np.diff(starts // SPAN)) + 1) if len(starts) else []:
                 low = part[0]
-                prints = simhash(words[low:part[-1] + items.size], part - low, items.size)
+                prints = simhash(words[low:part[-1] + size], part - low, size)
                 for window, item in items.candidates(prints):
                     at = int(part[window])
-                    found = (items.similarity(item, shingles[at:at + inner]), -at, items.size)
+                    found = (items.similarity(item, shingles[at:at + inner]), -at, size)
                     if found[0] >= least and found > best.get(items.ids[item], (0.0,)):
                         best[items.ids[item]] = found
         return best

@@ -144,6 +144,16 @@ def test_personal_data_and_what_its_context_adds(spark):
     assert got[20]["base"] == "" and got[20]["added"] == "phone:13:24"
 
 
+def test_documents_shorter_than_a_benchmark_item_are_compared_as_a_whole(spark):
+    item = [f"q{k}" for k in range(46)]
+    rows = [(1, " ".join(item[:-1]), "", ""), (2, " ".join(item[1:]), "", ""), (3, " ".join(item[2:-2]), "", ""),
+            (4, " ".join(item[:30]), "", ""), (5, "q1 q2", "", "")]
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[:6]) + " other words")], "item_id long, text string")
+    got = {r["doc_id"]: (r["item_id"], r["similarity"], r["first_word"], r["n_words"])
+           for r in decontamination.find_benchmark(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert got == {1: (7, 41 / 42, 0, 45), 2: (7, 41 / 42, 0, 45), 3: (7, 38 / 42, 0, 42)}
+
+
 def added_spans(spark, texts):
     """The kind and text of everything that context adds."""
     rows = personal_data.personal_data(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)).collect()

@@ -1,9 +1,9 @@
 """Derivative records of a web archive: metadata and plain text linked to each response.
 
 Every HTTP response record gives two records that refer to it: a ``metadata`` record with the
-response's headers as warc-fields, and a ``conversion`` record with the page's plain text. Both keep
-the response's record id (``WARC-Refers-To``), target URI, date and payload digest, and carry a
-digest of their own block.
+response's headers and payload digest as warc-fields, and a ``conversion`` record with the page's plain
+text. Both keep the response's record id (``WARC-Refers-To``), target URI and date, and carry a digest of
+their own block.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def derive(record: bytes) -> list[tuple]:
     is_html = "html" in http.get("content-type", "html").lower()
     text = plain_text(page) if is_html else page
     claimed, real = warc.get("warc-payload-digest"), digest(payload)
-    listed = "".join(f"{k}: {v}\r\n" for k, v in [("status", code), *((f"http-{k}", v) for k, v in http.items())])
+    listed = "".join(f"{k}: {v}\r\n" for k, v in [("status", code), ("payload-digest", claimed or real), *((f"http-{k}", v) for k, v in http.items())])
     out = []
     for kind, content_type, data in (("metadata", "application/warc-fields", listed.encode()),
                                      ("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace"))):

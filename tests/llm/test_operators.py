@@ -246,6 +246,9 @@ def test_warc_derivatives_refer_to_their_response(spark):
         assert fields["warc-refers-to"] == r["refers_to"] == "<urn:x>" and r["payload_digest"] == digest and r["digest_ok"]
         assert warc.digest(body[:int(fields["content-length"])]) == r["block_digest"]
     assert b"http-x-a: 1" in bytes(got["metadata"]["record"])
+    unnamed = head.replace(f"WARC-Payload-Digest: {digest}\r\n".encode(), b"")
+    for source in (head, unnamed):
+        assert f"\r\npayload-digest: {digest}\r\n".encode() in warc.derive(source + block)[0][-1]
 
 
 def test_empty_tables_give_empty_results(spark, empty):

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import Words, chunks, in_small_batches
+from cohortlens.session import materialize
 
 SHINGLE = 5
 BLOCKS = 8
@@ -126,19 +128,19 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, bl
 
     Words compare without the case of A to Z. Items with fewer than five words or no text are not
     searched; null and short documents hold nothing. Repeated documents give repeated rows. The
-    benchmark is searched in blocks of ``block_items`` items, each in one pass over all documents,
-    so what is sent to the executors stays bounded.
+    benchmark is searched in blocks of ``block_items`` items, each in one pass over all documents that
+    ends before the next block is read, so the driver and the executors hold one block at a time.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(
         "item_id is not null and text is not null").distinct()
     blocks = max(1, -(-items.count() // block_items))
     texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    found = None
-    for block in range(blocks):
+
+    def matches(block: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = texts.mapInArrow(_search(Items.of(part.toArrow()), least), MATCHES)
-        found = rows if found is None else found.unionByName(rows)
-    return found
+        return materialize(texts.mapInArrow(_search(Items.of(part.toArrow()), least), MATCHES), "benchmark-matches")
+
+    return reduce(DataFrame.unionByName, map(matches, range(blocks)))
 
 
 def _search(items: Items, least: float):

@@ -154,6 +154,14 @@ def test_documents_shorter_than_a_benchmark_item_are_compared_as_a_whole(spark):
     assert got == {1: (7, 41 / 42, 0, 45), 2: (7, 41 / 42, 0, 45), 3: (7, 38 / 42, 0, 42)}
 
 
+def test_no_block_of_the_benchmark_stays_in_the_plan(spark):
+    texts = [(k, " ".join(f"d{k}w{i}" for i in range(20))) for k in range(12)]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(texts, "item_id long, text string")
+    found = decontamination.find_benchmark(docs, benchmark, block_items=4)
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(12)]
+
+
 def added_spans(spark, texts):
     """The kind and text of everything that context adds."""
     rows = personal_data.personal_data(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)).collect()

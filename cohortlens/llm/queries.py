@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, jaccard_join, line_dedup, packing, personal_data, quality_gam, sharding, substring_dedup
+from cohortlens.llm import decontamination, jaccard_join, line_dedup, packing, personal_data, quality_gam, sharding, simhash, substring_dedup
 
 MODEL_ROWS = 20_000
 
@@ -67,3 +67,9 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """How many words of every document an earlier one repeats, and a checksum of the rest."""
     return substring_dedup.drop_repeated_passages(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document and its group of near copies, at most 2 bits apart."""
+    return simhash.near_copies(_table(spark, folder, "documents")).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -67,3 +67,47 @@ def chi2_sf(x: float | None, df: int) -> float | None:
     if h < a + 1.0:
         return max(0.0, 1.0 - _lower_gamma_series(a, h))
     return _upper_gamma_fraction(a, h)
+
+
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """Continued fraction of the incomplete beta function, evaluated from the front."""
+    tiny = 1e-300
+    c, d = 1.0, 1.0 / (1.0 - (a + b) * x / (a + 1.0) or tiny)
+    h = d
+    for m in range(1, 10_000):
+        for step in (m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)),
+                     -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))):
+            d = 1.0 / (1.0 + step * d or tiny)
+            c = 1.0 + step / c or tiny
+            h *= c * d
+        if abs(c * d - 1.0) < 1e-16:
+            break
+    return h
+
+
+def beta_cdf(x: float, a: float, b: float) -> float:
+    """Regularised incomplete beta function."""
+    if x <= 0 or x >= 1:
+        return float(x >= 1)
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
+    if x < (a + 1) / (a + b + 2):
+        return front * _beta_fraction(a, b, x) / a
+    return 1.0 - front * _beta_fraction(b, a, 1 - x) / b
+
+
+def two_sided_t_p(t: float | None, df: float) -> float | None:
+    """P(|T| > |t|) for Student's t with ``df`` degrees of freedom."""
+    if t is None or not math.isfinite(t) or df <= 0:
+        return None
+    return beta_cdf(df / (df + t * t), df / 2, 0.5)
+
+
+def t_quantile(p: float, df: float) -> float:
+    """The value that Student's t stays below with probability ``p`` of at least a half."""
+    low, high = 0.0, 1.0
+    while two_sided_t_p(high, df) > 2 * (1 - p):
+        high *= 2
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if two_sided_t_p(middle, df) > 2 * (1 - p) else (low, middle)
+    return (low + high) / 2

@@ -142,8 +142,8 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
         F.shiftrightunsigned("fingerprint", 8 * i).bitwiseAND(255).bitwiseOR(
             F.shiftleft(F.shiftrightunsigned("fingerprint", 8 * j).bitwiseAND(255), 8)).cast("int").alias("rest"))
         for k, (i, j) in enumerate(LEFT_OUT)))
-    groups = (prints.select("fingerprint").distinct().select(F.inline(patterns))
-              .groupBy("pattern", "kept").agg(F.collect_list("rest").alias("rest")).where(F.size("rest") > 1))
+    groups = (prints.select(F.inline(patterns)).groupBy("pattern", "kept").agg(F.collect_set("rest").alias("rest"))
+              .where(F.size("rest") > 1))
     return _links(in_small_batches(groups))
 
 

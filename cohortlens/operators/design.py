@@ -66,7 +66,7 @@ def build_design(cohort: DataFrame, study: Study) -> Design:
                 indicators.append(name)
             ind_cols.append(F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0).alias(name))
     exposed = F.when(F.col("treatment") != F.lit(study.reference_drug), 1).otherwise(0).cast("int")
-    extra = [c for c in ("injection_count_yr1", "time_to_event_days", "event_observed", "site_id") if c in cohort.columns]
+    extra = [c for c in ("injection_count_yr1", "logmar_change", "time_to_event_days", "event_observed", "site_id") if c in cohort.columns]
     frame = aset.select(
         "patient_id", "treatment", exposed.alias("exposed"), F.col("improved_12mo").cast("int").alias("improved_12mo"),
         *[F.col(c).cast("double").alias(c) for c in numeric],

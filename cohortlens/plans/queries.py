@@ -272,6 +272,18 @@ balance_table = _effect("balance_table")
 iptw_odds_ratio = _effect("iptw_odds_ratio")
 
 
+def change_effect(spark, folder):
+    """Mean difference in 12-month acuity change between the drugs."""
+    from cohortlens.operators.linear import change_effect as effect
+    return effect(_design(spark, folder), STUDY)
+
+
+def bootstrap_effects(spark, folder):
+    """Standardised and weighted effects with bootstrap intervals."""
+    from cohortlens.operators.bootstrap import bootstrap_effects as effects
+    return effects(_design(spark, folder), STUDY)
+
+
 def kaplan_meier(spark, folder):
     from cohortlens.operators import survival as V
     return V.kaplan_meier(_design(spark, folder))

@@ -161,31 +161,41 @@ def propensity_fit(design: Design) -> LogitFit:
     return fit_logistic(design.frame, "exposed", design.confounders())
 
 
-def propensity_score(design: Design, study: Study, fit: LogitFit | None = None) -> DataFrame:
-    """Fitted probability of exposure given the confounders, raw and clipped."""
+def with_propensity(design: Design, study: Study, fit: LogitFit | None = None) -> DataFrame:
+    """The design with ``ps_raw``, the fitted probability of exposure, and ``ps``, clipped; null without a fit."""
     fit = fit or propensity_fit(design)
     ps_raw = sigmoid(linear_predictor(fit.terms, fit.coef)) if fit.converged else F.lit(None).cast("double")
     lo, hi = study.ps_clip
-    return design.frame.select("patient_id", "exposed", ps_raw.alias("ps_raw")).withColumn(
+    return design.frame.withColumn("ps_raw", ps_raw).withColumn(
         "ps", F.when(F.col("ps_raw").isNotNull(), F.least(F.greatest(F.col("ps_raw"), F.lit(lo)), F.lit(hi))))
 
 
+def propensity_score(design: Design, study: Study, fit: LogitFit | None = None) -> DataFrame:
+    """Fitted probability of exposure given the confounders, raw and clipped."""
+    return with_propensity(design, study, fit).select("patient_id", "exposed", "ps_raw", "ps")
+
+
 def _stabilised(ps: DataFrame, ps_col: str) -> DataFrame:
     share = ps.agg(F.avg("exposed").alias("p")).first()["p"]
     w = F.when(F.col("exposed") == 1, F.lit(share) / F.col(ps_col)).otherwise(F.lit(1 - share) / (F.lit(1.0) - F.col(ps_col)))
     return ps.withColumn("weight_raw", w)
 
 
-def iptw_weights(design: Design, study: Study) -> DataFrame:
-    """Stabilised weights capped (never dropped) at their exact interpolated 99th percentile.
+def with_iptw(design: Design, study: Study) -> DataFrame:
+    """The design with stabilised weights, ``iptw``, capped (never dropped) at their exact interpolated
+    99th percentile ``cap``. They are null without a propensity model.
 
     The percentile is selected by narrowing brackets (``functions.quantiles``), so no task holds
     every weight.
     """
-    w = _stabilised(propensity_score(design, study), "ps").cache()
-    cap = exact_quantile(w, "weight_raw", study.weight_cap_quantile)
-    return w.select("patient_id", "exposed", "ps", "weight_raw", F.lit(cap).cast("double").alias("cap"),
-                    F.least(F.col("weight_raw"), F.lit(cap)).alias("iptw"))
+    w = _stabilised(with_propensity(design, study), "ps").cache()
+    cap = F.lit(exact_quantile(w, "weight_raw", study.weight_cap_quantile)).cast("double")
+    return w.withColumn("cap", cap).withColumn("iptw", F.least("weight_raw", cap))
+
+
+def iptw_weights(design: Design, study: Study) -> DataFrame:
+    """The weights of :func:`with_iptw`, one row per patient."""
+    return with_iptw(design, study).select("patient_id", "exposed", "ps", "weight_raw", "cap", "iptw")
 
 
 def weight_cap_approx(design: Design, study: Study, accuracy: int = 10_000) -> DataFrame:
@@ -227,11 +237,11 @@ def _smd(mom, c):
 
 def smd_balance(design: Design, study: Study) -> DataFrame:
     """Absolute standardised mean differences of age and baseline acuity, unweighted and weighted."""
-    w = iptw_weights(design, study).select("patient_id", "iptw")
-    df = design.frame.join(w, "patient_id")
+    df = with_iptw(design, study)
     covs = [c for c in ("age_at_index", "baseline_logmar") if c in design.frame.columns]
     un = _weighted_moments(df, covs, F.lit(1.0))
-    wt = _weighted_moments(df, covs, F.col("iptw"))
+    fitted = df.where("iptw is not null").take(1)
+    wt = _weighted_moments(df, covs, F.col("iptw")) if fitted else {c: {} for c in covs}
 
     def r3(x):
         return None if x is None else round(x, 3)
@@ -241,9 +251,9 @@ def smd_balance(design: Design, study: Study) -> DataFrame:
 
 
 def balance_table(design: Design, study: Study) -> DataFrame:
-    """Balance before and after uncapped, unclipped stabilised weighting, every level kept, with ESS."""
-    ps = propensity_score(design, study).select("patient_id", "ps_raw")
-    df = _stabilised(design.frame.join(ps, "patient_id"), "ps_raw")
+    """Balance before and after uncapped, unclipped stabilised weighting, every level kept, with ESS.
+    Without a propensity model, what depends on the weights is null."""
+    df = _stabilised(with_propensity(design, study), "ps_raw")
     covs = [*design.numeric, *design.all_levels]
     wcol = F.col("weight_raw")
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(wcol).alias("sw"), F.sum(wcol * wcol).alias("sw2")]
@@ -256,10 +266,10 @@ def balance_table(design: Design, study: Study) -> DataFrame:
         a, b = arms[1], arms[0]
         for i, c in enumerate(covs):
             diff_un = a[f"m{i}"] - b[f"m{i}"]
-            diff_adj = a[f"w{i}"] - b[f"w{i}"]
+            diff_adj = a[f"w{i}"] - b[f"w{i}"] if a["sw"] and b["sw"] else None
             if c in design.numeric:
                 den = math.sqrt(((a[f"s{i}"] or 0.0) + (b[f"s{i}"] or 0.0)) / 2)
-                diff_un, diff_adj = (diff_un / den, diff_adj / den) if den > 0 else (None, None)
+                diff_un, diff_adj = (None if x is None or not den else x / den for x in (diff_un, diff_adj))
             rows.append({"covariate": c, "diff_un": diff_un, "diff_adj": diff_adj,
                          "balanced_adj": None if diff_adj is None else abs(diff_adj) <= 0.1})
     for arm in (1, 0):
@@ -273,9 +283,7 @@ def balance_table(design: Design, study: Study) -> DataFrame:
 
 def iptw_odds_ratio(design: Design, study: Study) -> DataFrame:
     """Weighted odds ratio with capped stabilised weights treated as frequencies (naive interval)."""
-    w = iptw_weights(design, study).select("patient_id", "iptw")
-    df = design.frame.join(w, "patient_id")
-    (a, b, c, d), _n = _cells(df, F.col("iptw"))
+    (a, b, c, d), _n = _cells(with_iptw(design, study), F.col("iptw"))
     est = _two_by_two(a, b, c, d, study.z)
     row = {"term": "exposed", **{k: est[k] for k in ("odds_ratio", "se_log_or", "ci_low", "ci_high")},
            "interval_kind": "naive"}
@@ -287,8 +295,10 @@ def iptw_odds_ratio(design: Design, study: Study) -> DataFrame:
 def quasi_binomial_iptw(design: Design, study: Study) -> dict:
     """Weighted outcome model with uncapped, unclipped stabilised weights and a dispersion scaled by
     the Pearson statistic (quasi-binomial), as a second analysis reports it."""
-    ps = propensity_score(design, study).select("patient_id", "ps_raw")
-    df = _stabilised(design.frame.join(ps, "patient_id"), "ps_raw").cache()
+    propensity = propensity_fit(design)
+    if not propensity.converged:
+        return {"odds_ratio": None}
+    df = _stabilised(with_propensity(design, study, propensity), "ps_raw").cache()
     fit = fit_logistic(df, OUTCOME, ["exposed"], weight="weight_raw")
     if not fit.converged:
         return {"odds_ratio": None}

@@ -116,6 +116,41 @@ def test_cox_matches_numpy_efron_with_heavy_ties(spark):
     assert tests["likelihood_ratio"]["statistic"] > 0 and tests["wald"]["df"] == 2
 
 
+def test_ph_test_is_the_score_test_for_products_with_time(spark):
+    rng = np.random.default_rng(9)
+    n = 250
+    x = np.column_stack([rng.integers(0, 2, n), rng.normal(0, 1, n)])
+    t, e = rng.integers(1, 20, n), (rng.random(n) < 0.6).astype(int)
+    df = spark.createDataFrame([(f"p{i}", float(x[i, 0]), float(x[i, 1]), int(t[i]), int(e[i])) for i in range(n)],
+                               "patient_id string, exposed double, age double, time_to_event_days int, event_observed int").cache()
+    fit = X.fit_cox(df, ["exposed", "age"])
+    # the model with products, one event day after the other, at the fit without them
+    score, info, survival = np.zeros(4), np.zeros((4, 4)), 1.0
+    for day in np.unique(t[e == 1]):
+        z = np.column_stack([x, (1 - survival) * x])
+        risk, dead = t >= day, (t == day) & (e == 1)
+        r, d = np.exp(x @ fit.coef), dead.sum()
+        for k in range(d):
+            w = r * (risk - k / d * dead)
+            mean = w @ z / w.sum()
+            score -= mean
+            info += (z - mean).T @ ((z - mean) * w[:, None]) / w.sum()
+        score += z[dead].sum(0)
+        survival *= 1 - d / risk.sum()
+    got = {r["term"]: r["chisq"] for r in X.ph_test(fit)}
+    assert got["GLOBAL"] == pytest.approx(score @ np.linalg.solve(info, score), rel=1e-6)
+    for i, term in enumerate(["exposed", "age"]):
+        at = [0, 1, 2 + i]
+        assert got[term] == pytest.approx(score[at] @ np.linalg.solve(info[np.ix_(at, at)], score[at]), rel=1e-6)
+
+
+def test_a_level_without_events_is_not_a_fit(spark):
+    rows = [(f"p{i}", float(i % 2), float(i % 5 == 0), 1 + i % 11, int(i % 5 != 0 and i % 3 > 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "patient_id string, exposed double, level double, time_to_event_days int, event_observed int").cache()
+    assert not X.fit_cox(df, ["exposed", "level"]).converged
+    assert X.fit_cox(df, ["exposed"]).converged
+
+
 def brute_concordance(t, e, r):
     comp = conc = tied = 0
     for i in range(len(t)):

@@ -50,19 +50,20 @@ def index_event(first_dx: DataFrame, study_inj: DataFrame, study: Study) -> Data
     return index_treatment(first_dx, study_inj, study).select("patient_id", "first_dx_date", "index_date")
 
 
-def washout(index: DataFrame, study_inj: DataFrame, study: Study) -> DataFrame:
-    """has_prior_use = 1 when a study injection falls in [index - washout, index)."""
-    prior = events_in_window(study_inj, index.select("patient_id", "index_date"), "patient_id", "injection_date",
-                             "index_date", -study.washout_days, 0, hi_open=True, heavy_rows=study.heavy_key_rows)
-    flagged = prior.select("patient_id").distinct().withColumn("has_prior_use", F.lit(1))
-    return (index.select("patient_id").join(flagged, "patient_id", "left")
-            .select("patient_id", F.coalesce("has_prior_use", F.lit(0)).cast("int").alias("has_prior_use")))
+def drug_use(index: DataFrame, study_inj: DataFrame, study: Study) -> DataFrame:
+    """Study injections around the index date, either drug: whether any falls in [index - washout, index), and how
+    many in [index, index + window]. Every index patient has a row."""
+    rows = events_in_window(study_inj, index.select("patient_id", "index_date"), "patient_id", "injection_date", "index_date",
+                            -study.washout_days, study.exposure_window_days, heavy_rows=study.heavy_key_rows)
+    per = rows.groupBy("patient_id").agg(F.max((F.col("day") < 0).cast("int")).alias("has_prior_use"),
+                                         F.count_if(F.col("day") >= 0).alias("injection_count_yr1"))
+    return index.select("patient_id").join(per, "patient_id", "left").fillna(0)
 
 
-def index_demographics(index_tx: DataFrame, washout_flags: DataFrame, curated_patients: DataFrame) -> DataFrame:
+def index_demographics(index_tx: DataFrame, use: DataFrame, curated_patients: DataFrame) -> DataFrame:
     """Sex, race, the patient's own site, fractional age at index and the washout flag."""
     pts = curated_patients.select("patient_id", "sex", "race", "site_id", "birth_date")
-    joined = index_tx.join(washout_flags, "patient_id", "left").join(pts, "patient_id", "left")
+    joined = index_tx.join(use, "patient_id", "left").join(pts, "patient_id", "left")
     age = F.datediff("index_date", "birth_date").cast("double") / F.lit(365.25)
     return joined.select("patient_id", "index_date", "treatment", "sex", "race", "site_id", "birth_date",
                          age.alias("age_at_index"), F.col("has_prior_use").cast("int").alias("has_prior_use"))
@@ -72,88 +73,81 @@ def _usable_acuity(curated_acuity: DataFrame) -> DataFrame:
     return curated_acuity.where(F.col("logmar").isNotNull()).select("patient_id", "measurement_date", "eye", "logmar")
 
 
-def baseline_measure(index: DataFrame, curated_acuity: DataFrame, study: Study) -> DataFrame:
-    """Latest usable acuity in [index - window, index]; ties by eye (null last), then smaller value."""
+def acuity_measures(index: DataFrame, curated_acuity: DataFrame, study: Study) -> DataFrame:
+    """What a patient's usable acuity readings around the index date give, from one join.
+
+    ``baseline`` is the latest reading in [index - window, index]; ties go by eye (null last), then smaller value.
+    ``followup`` is the one nearest to index + follow-up days within the tolerance; ties go to the earlier date first.
+    ``later`` holds day and value of all in (index, index + window]: at most one per day and eye, as curated.
+    """
     rows = events_in_window(_usable_acuity(curated_acuity), index.select("patient_id", "index_date"), "patient_id",
-                            "measurement_date", "index_date", -study.baseline_window_days, 0,
+                            "measurement_date", "index_date", -study.baseline_window_days, study.followup_window_days,
                             heavy_rows=study.heavy_key_rows)
-    order = F.struct(-F.col("day"), *eye_order(), F.col("logmar"))
-    best = rows.groupBy("patient_id").agg(F.min_by(F.struct("logmar", "measurement_date"), order).alias("b"))
-    return best.select("patient_id", F.col("b.logmar").alias("baseline_logmar"),
-                       F.col("b.measurement_date").alias("baseline_date"))
+    day, ties = F.col("day"), [*eye_order(), F.col("logmar")]
+    off = F.abs(day - F.lit(study.followup_days))
+    reading = F.struct("logmar", "measurement_date")
+    return rows.groupBy("patient_id").agg(
+        F.min_by(reading, F.when(day <= 0, F.struct(-day, *ties))).alias("baseline"),
+        F.min_by(reading, F.when(off <= study.followup_tolerance_days, F.struct(off, day, *ties))).alias("followup"),
+        F.collect_list(F.when(day > 0, F.struct("day", "logmar"))).alias("later"))
 
 
-def followup_measure(index: DataFrame, curated_acuity: DataFrame, study: Study) -> DataFrame:
-    """Usable acuity nearest to index + follow-up days, within the tolerance either way.
+def baseline_measure(measures: DataFrame) -> DataFrame:
+    return measures.where("baseline is not null").select(
+        "patient_id", F.col("baseline.logmar").alias("baseline_logmar"), F.col("baseline.measurement_date").alias("baseline_date"))
 
-    Ties go to the earlier date, then eye (null last), then the smaller value.
-    """
-    lo = study.followup_days - study.followup_tolerance_days
-    hi = study.followup_days + study.followup_tolerance_days
-    rows = events_in_window(_usable_acuity(curated_acuity), index.select("patient_id", "index_date"), "patient_id",
-                            "measurement_date", "index_date", lo, hi, heavy_rows=study.heavy_key_rows)
-    order = F.struct(F.abs(F.col("day") - F.lit(study.followup_days)), F.col("day"), *eye_order(), F.col("logmar"))
-    best = rows.groupBy("patient_id").agg(F.min_by(F.struct("logmar", "measurement_date"), order).alias("f"))
-    return best.select("patient_id", F.col("f.logmar").alias("followup_logmar"),
-                       F.col("f.measurement_date").alias("followup_date"))
 
+def followup_measure(measures: DataFrame) -> DataFrame:
+    return measures.where("followup is not null").select(
+        "patient_id", F.col("followup.logmar").alias("followup_logmar"), F.col("followup.measurement_date").alias("followup_date"))
 
-def time_to_event(index: DataFrame, baseline: DataFrame, curated_acuity: DataFrame, study: Study) -> DataFrame:
+
+def time_to_event(measures: DataFrame, study: Study) -> DataFrame:
     """Days to the first gain of at least the improvement threshold in (index, index + window],
     else censoring at the last usable measurement in that window."""
-    anchors = index.select("patient_id", "index_date").join(baseline.select("patient_id", "baseline_logmar"),
-                                                            "patient_id")
-    rows = events_in_window(_usable_acuity(curated_acuity), anchors, "patient_id", "measurement_date", "index_date",
-                            0, study.followup_window_days, lo_open=True, heavy_rows=study.heavy_key_rows)
-    gain = (F.col("baseline_logmar") - F.col("logmar")) >= F.lit(study.improvement_logmar)
-    per = rows.groupBy("patient_id").agg(F.min(F.when(gain, F.col("day"))).alias("days_to_improve"),
-                                         F.max("day").alias("days_last_obs"))
-    out = baseline.select("patient_id").join(per, "patient_id", "left")
-    return out.select(
+    gains = F.filter("later", lambda r: F.col("baseline.logmar") - r["logmar"] >= F.lit(study.improvement_logmar))
+    days = measures.where("baseline is not null").select(
+        "patient_id", F.array_min(gains)["day"].alias("days_to_improve"), F.array_max("later")["day"].alias("days_last_obs"))
+    return days.select(
         "patient_id", F.col("days_to_improve").cast("int").alias("days_to_improve"),
         F.col("days_last_obs").cast("int").alias("days_last_obs"),
         F.coalesce("days_to_improve", "days_last_obs").cast("int").alias("time_to_event_days"),
         F.when(F.col("days_to_improve").isNotNull(), 1).otherwise(0).cast("int").alias("event_observed"))
 
 
-def exposure_count(index: DataFrame, study_inj: DataFrame, study: Study) -> DataFrame:
-    """Study injections in [index, index + window], either drug; 0 when none."""
-    rows = events_in_window(study_inj, index.select("patient_id", "index_date"), "patient_id", "injection_date",
-                            "index_date", 0, study.exposure_window_days, heavy_rows=study.heavy_key_rows)
-    counts = rows.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
-    return (index.select("patient_id").join(counts, "patient_id", "left")
-            .select("patient_id", F.coalesce("n", F.lit(0)).cast("long").alias("injection_count_yr1")))
-
-
-def outcome_change(baseline: DataFrame, followup: DataFrame, study: Study) -> DataFrame:
+def outcome_change(measures: DataFrame, study: Study) -> DataFrame:
     """Change in logMAR (positive is better) and the improvement flag, on unrounded values."""
-    j = baseline.select("patient_id", "baseline_logmar").join(followup.select("patient_id", "followup_logmar"),
-                                                              "patient_id")
+    j = measures.where("baseline is not null and followup is not null").select(
+        "patient_id", F.col("baseline.logmar").alias("baseline_logmar"), F.col("followup.logmar").alias("followup_logmar"))
     change = F.col("baseline_logmar") - F.col("followup_logmar")
     return j.select("patient_id", "baseline_logmar", "followup_logmar", change.alias("logmar_change"),
                     F.when(change >= F.lit(study.improvement_logmar), 1).otherwise(0).cast("int").alias("improved_12mo"))
 
 
-def cohort_parts(curated: dict[str, DataFrame], study: Study) -> dict[str, DataFrame]:
-    """Every intermediate of the cohort build, for reporting and testing."""
+def treatment_parts(curated: dict[str, DataFrame], study: Study) -> dict[str, DataFrame]:
+    """The intermediates of the cohort build that need no acuity: who started which drug when."""
     dx = first_diagnosis(curated["diagnoses"], study)
     inj = study_injections(curated["injections"], study)
     # One row per patient, reused by six steps: materialised once instead of recomputed in each.
     tx = materialize(index_treatment(dx, inj, study))
     index = tx.select("patient_id", "first_dx_date", "index_date")
-    wash = washout(index, inj, study)
-    demo = index_demographics(tx.select("patient_id", "index_date", "treatment"), wash, curated["patients"])
-    base = baseline_measure(index, curated["visual_acuity"], study)
-    fu = followup_measure(index, curated["visual_acuity"], study)
+    use = drug_use(index, inj, study)
+    wash = use.select("patient_id", F.col("has_prior_use").cast("int").alias("has_prior_use"))
     return {
-        "first_diagnosis": dx, "study_injections": inj, "index_treatment": tx, "index_event": index,
-        "washout": wash, "index_demographics": demo, "baseline_measure": base, "followup_measure": fu,
-        "outcome_change": outcome_change(base, fu, study),
-        "time_to_event": time_to_event(index, base, curated["visual_acuity"], study),
-        "exposure_count": exposure_count(index, inj, study),
+        "first_diagnosis": dx, "study_injections": inj, "index_treatment": tx, "index_event": index, "washout": wash,
+        "exposure_count": use.select("patient_id", "injection_count_yr1"),
+        "index_demographics": index_demographics(tx.select("patient_id", "index_date", "treatment"), use, curated["patients"]),
     }
 
 
+def cohort_parts(curated: dict[str, DataFrame], study: Study) -> dict[str, DataFrame]:
+    """Every intermediate of the cohort build, for reporting and testing."""
+    parts = treatment_parts(curated, study)
+    measures = materialize(acuity_measures(parts["index_event"], curated["visual_acuity"], study), "acuity-measures")
+    return parts | {"baseline_measure": baseline_measure(measures), "followup_measure": followup_measure(measures),
+                    "outcome_change": outcome_change(measures, study), "time_to_event": time_to_event(measures, study)}
+
+
 def assemble_cohort(parts: dict[str, DataFrame], study: Study) -> DataFrame:
     """Eligible patients: adult and under the upper age, sex known, new users, both measures present."""
     demo = parts["index_demographics"]

@@ -66,6 +66,10 @@ DESCRIPTIONS = {
     "implausible_age": "patients aged below 0 or above 120 at the data cutoff",
 }
 
+# The rules that compare a row with what is known of its patient.
+NEEDS_PATIENTS = ("orphan_encounters", "diagnosis_before_birth")
+NEEDS_DIAGNOSES = ("treatment_before_diagnosis",)
+
 FINDING_COLUMNS = ["rule", "tier", "table_name", "status", "n_flagged", "n_total", "rate", "threshold_warn",
                    "threshold_fail", "detail", "examples"]
 
@@ -74,31 +78,34 @@ def _column(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def patient_lookup(tables: dict[str, DataFrame], study: Study, scope: list[str]) -> DataFrame:
-    """Per scope and raw patient id: known flag, birth date of the first delivered row, first
+def patient_lookup(tables: dict[str, DataFrame], study: Study, scope: list[str], rules: set[str]) -> DataFrame | None:
+    """Per scope and raw patient id what ``rules`` need: known flag and birth date of the first delivered row, first
     qualifying diagnosis. One row per key, so every child table joins it without multiplying rows."""
-    key = [*scope, "patient_id"]
-    pts = tables["patients"]
-    births = pts.groupBy(*key).agg(
-        F.min_by(S.parse_date(_column(pts, "birth_date")), F.col("row_no")).alias("birth_date"),
-        F.max(~S.is_blank("patient_id")).alias("known"))
-    dx = tables["diagnoses"]
-    first_dx = (dx.where(S.normalize_code(_column(dx, "diagnosis_code")).isin(*study.qualifying_codes))
-                .groupBy(*key).agg(F.min(S.parse_date(_column(dx, "diagnosis_date"))).alias("first_dx_date")))
-    return births.join(first_dx, key, "full")
-
-
-def flag_frames(tables: dict[str, DataFrame], study: Study, scope: list[str], lookup: DataFrame) -> dict[str, DataFrame]:
-    """Row-level flags per table: one boolean column per finding evaluated on that table."""
+    key, found = [*scope, "patient_id"], None
+    if rules & set(NEEDS_PATIENTS):
+        pts = tables["patients"]
+        found = pts.groupBy(*key).agg(
+            F.min_by(S.parse_date(_column(pts, "birth_date")), F.col("row_no")).alias("birth_date"),
+            F.max(~S.is_blank("patient_id")).alias("known"))
+    if rules & set(NEEDS_DIAGNOSES):
+        dx = tables["diagnoses"]
+        first_dx = (dx.where(S.normalize_code(_column(dx, "diagnosis_code")).isin(*study.qualifying_codes))
+                    .groupBy(*key).agg(F.min(S.parse_date(_column(dx, "diagnosis_date"))).alias("first_dx_date")))
+        found = first_dx if found is None else found.join(first_dx, key, "full")
+    return found
+
+
+def flag_frames(tables: dict[str, DataFrame], study: Study, scope: list[str], rules: set[str]) -> dict[str, DataFrame]:
+    """Row-level flags per table: one boolean column per finding of ``rules`` evaluated on that table. Tables without
+    one are left out, and a table is joined to its patients only where a rule asks for it."""
+    lookup = patient_lookup(tables, study, scope, rules)
     cutoff = F.lit(study.data_cutoff).cast("date")
     key = [*scope, "patient_id"]
     out = {}
+    wanted = {_finding_id(rule, label) for rule, _tier, label, _t, _ex in FINDINGS if rule in rules}
     for t, df in tables.items():
         date_raw = _column(df, DATE_COLUMNS[t])
         parsed = S.parse_date(date_raw)
-        base = df
-        if t != "patients":
-            base = skew_safe_join(df, lookup, key, "left", study.heavy_key_rows)
         flags = {
             f"missing_patient_id|{t}": S.is_blank("patient_id"),
             f"unparseable_dates|{t}.{DATE_COLUMNS[t]}": ~S.is_blank(date_raw) & parsed.isNull(),
@@ -120,6 +127,11 @@ def flag_frames(tables: dict[str, DataFrame], study: Study, scope: list[str], lo
             lm = S.snellen_to_logmar(_column(df, "va_snellen"))
             flags["va_out_of_range|visual_acuity"] = F.coalesce(~lm.between(study.logmar_min, study.logmar_max),
                                                                 F.lit(True))
+        flags = {k: v for k, v in flags.items() if k in wanted}
+        if not flags:
+            continue
+        asks = {k.split("|")[0] for k in flags} & {*NEEDS_PATIENTS, *NEEDS_DIAGNOSES}
+        base = skew_safe_join(df, lookup, key, "left", study.heavy_key_rows) if asks else df
         keep = [c for c in {*scope, "row_no", "patient_id", "sex", "va_snellen", "encounter_id", DATE_COLUMNS[t]}
                 if c in df.columns]
         out[t] = base.select(*keep, *[v.alias(k) for k, v in flags.items()])
@@ -130,7 +142,18 @@ def _finding_id(rule: str, label: str) -> str:
     return f"{rule}|{label}"
 
 
-def _counts(tables, flags, scope) -> DataFrame:
+def _union(parts: list[DataFrame]) -> DataFrame | None:
+    out = None
+    for p in parts:
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
+def _duplicate_keys(rules: set[str]) -> dict[str, tuple[str, ...]]:
+    return DUPLICATE_KEYS if "duplicate_records" in rules else {}
+
+
+def _counts(tables, flags, scope, rules) -> DataFrame | None:
     """Long counts (scope, rule, table_name, n_flagged, n_total) for every row-level finding."""
     parts = []
     for t, ff in flags.items():
@@ -140,19 +163,16 @@ def _counts(tables, flags, scope) -> DataFrame:
         rows = F.explode(F.array(*[F.struct(F.lit(f.split("|")[0]).alias("rule"), F.lit(f.split("|")[1]).alias("table_name"),
                                             F.col(f"c{i}").alias("n_flagged")) for i, f in enumerate(fids)]))
         parts.append(agg.select(*scope, "n_total", rows.alias("r")).select(*scope, "r.rule", "r.table_name", "r.n_flagged", "n_total"))
-    for t, keys in DUPLICATE_KEYS.items():
+    for t, keys in _duplicate_keys(rules).items():
         df = tables[t]
         groups = df.groupBy(*scope, *[_column(df, k).alias(k) for k in keys]).count()
         dup = groups.groupBy(*scope).agg(F.sum(F.col("count") - 1).alias("n_flagged"), F.sum("count").alias("n_total"))
         parts.append(dup.select(*scope, F.lit("duplicate_records").alias("rule"), F.lit(t).alias("table_name"),
                                 F.col("n_flagged").cast("long"), F.col("n_total").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts)
 
 
-def _examples(tables, flags, scope, limit: int = 5) -> DataFrame:
+def _examples(tables, flags, scope, rules, limit: int = 5) -> DataFrame | None:
     """First ``limit`` flagged rows per finding in file order, as raw text of the example column.
 
     One pass per table: every flagged row is emitted once per finding it trips, tagged with that
@@ -163,7 +183,7 @@ def _examples(tables, flags, scope, limit: int = 5) -> DataFrame:
     for t, ff in flags.items():
         tagged = []
         for rule, _tier, label, src, ex in FINDINGS:
-            if src != t or ex is None or rule in ("duplicate_records", "schema_drift"):
+            if src != t or ex is None or rule not in rules or rule in ("duplicate_records", "schema_drift"):
                 continue
             tagged.append(F.when(F.col(f"`{_finding_id(rule, label)}`"),
                                  F.struct(F.lit(rule).alias("rule"), F.lit(label).alias("table_name"),
@@ -173,7 +193,7 @@ def _examples(tables, flags, scope, limit: int = 5) -> DataFrame:
         hits = F.filter(F.array(*tagged), lambda x: x.isNotNull())
         parts.append(ff.select(*scope, "row_no", F.explode(hits).alias("h")).select(
             *scope, "h.rule", "h.table_name", "row_no", "h.value"))
-    for t, keys in DUPLICATE_KEYS.items():
+    for t, keys in _duplicate_keys(rules).items():
         df = tables[t]
         # Later occurrences of a key; the window keeps at most limit + 1 rows per key before the shuffle.
         w = Window.partitionBy(*scope, *[_column(df, k) for k in keys]).orderBy("row_no")
@@ -181,9 +201,9 @@ def _examples(tables, flags, scope, limit: int = 5) -> DataFrame:
             (F.col("rn") > 1) & (F.col("rn") <= limit + 1))
         parts.append(later.select(*scope, F.lit("duplicate_records").alias("rule"), F.lit(t).alias("table_name"),
                                   "row_no", F.col("value").cast("string")))
-    ex = parts[0]
-    for p in parts[1:]:
-        ex = ex.unionByName(p)
+    ex = _union(parts)
+    if ex is None:
+        return None
     w = Window.partitionBy(*scope, "rule", "table_name").orderBy("row_no", "value")
     top = ex.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= limit)
     return top.groupBy(*scope, "rule", "table_name").agg(
@@ -231,10 +251,12 @@ def _drift(tables, scope) -> DataFrame:
         F.concat(F.lit("unexpected=["), quoted("unexpected"), F.lit("] missing=["), quoted("missing"), F.lit("]")).alias("detail"))
 
 
-def _skeleton(tables, scope, study: Study) -> DataFrame:
-    """Every scope value times the 32 findings, with their tier and thresholds."""
+def _skeleton(tables, scope, study: Study, rules: set[str]) -> DataFrame:
+    """Every scope value times the findings of ``rules``, with their tier and thresholds."""
     items = []
     for rule, tier, label, _t, _ex in FINDINGS:
+        if rule not in rules:
+            continue
         th = study.thresholds[rule]
         items.append(F.struct(F.lit(rule).alias("rule"), F.lit(tier).alias("tier"), F.lit(label).alias("table_name"),
                               F.lit(th.warn).cast("double").alias("threshold_warn"),
@@ -246,23 +268,29 @@ def _skeleton(tables, scope, study: Study) -> DataFrame:
             keys = k if keys is None else keys.unionByName(k)
         base = keys.distinct()
     else:
-        base = tables["patients"].sparkSession.range(1).select()
+        base = next(iter(tables.values())).sparkSession.range(1).select()
     return base.select(*scope, F.explode(F.array(*items)).alias("f")).select(*scope, "f.*")
 
 
 def findings(tables: dict[str, DataFrame], study: Study, scope: list[str] | None = None,
-             with_examples: bool = True) -> DataFrame:
-    """All 32 graded findings (per scope value when a scope is given).
+             with_examples: bool = True, only: tuple[str, ...] | None = None) -> DataFrame:
+    """All 32 graded findings (per scope value when a scope is given), or those of the rules ``only``. Tables that
+    these don't need are neither read nor required.
 
     Graded on the unrounded rate: FAIL above the fail threshold, else WARN above warn, else PASS;
     an empty table has rate 0. The reported rate is rounded half to even to 6 places.
     """
     scope = list(scope or [])
-    lookup = patient_lookup(tables, study, scope)
-    flags = flag_frames(tables, study, scope, lookup)
-    counts = _counts(tables, flags, scope)
-    drift = _drift(tables, scope)
-    sk = _skeleton(tables, scope, study)
+    rules = set(only or DESCRIPTIONS) | ({"schema_drift"} if only is None else set())
+    flags = flag_frames(tables, study, scope, rules)
+    nothing = "rule string, table_name string"
+    spark = next(iter(tables.values())).sparkSession
+    counts = _counts(tables, flags, scope, rules)
+    if counts is None:  # schema drift alone
+        counts = spark.createDataFrame([], f"{nothing}, n_flagged long, n_total long")
+    drift = _drift(tables, scope) if "schema_drift" in rules else spark.createDataFrame(
+        [], "".join(f"{c} string, " for c in scope) + f"{nothing}, status string, n_flagged long, n_total long, detail string")
+    sk = _skeleton(tables, scope, study, rules)
     j = sk.join(counts, [*scope, "rule", "table_name"], "left").join(
         drift.select(*scope, "rule", "table_name", F.col("status").alias("drift_status"),
                      F.col("n_flagged").alias("drift_flagged"), F.col("n_total").alias("drift_total"),
@@ -282,9 +310,10 @@ def findings(tables: dict[str, DataFrame], study: Study, scope: list[str] | None
                    F.when(is_drift, F.lit(0.0)).otherwise(F.bround(raw_rate, 6)).alias("rate"),
                    "threshold_warn", "threshold_fail", detail.alias("detail"))
     if with_examples:
-        ex = _examples(tables, flags, scope)
-        out = out.join(ex, [*scope, "rule", "table_name"], "left").withColumn(
-            "examples", F.coalesce("examples", F.array().cast("array<string>")))
+        none = F.array().cast("array<string>")
+        ex = _examples(tables, flags, scope, rules)
+        out = out.withColumn("examples", none) if ex is None else out.join(
+            ex, [*scope, "rule", "table_name"], "left").withColumn("examples", F.coalesce("examples", none))
     return out
 
 

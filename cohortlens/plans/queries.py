@@ -13,12 +13,12 @@ from cohortlens.operators import cohort as C
 from cohortlens.operators import curate as K
 from cohortlens.session import materialize
 from cohortlens.sources.extract import read_extract as load_extract, read_table
-from cohortlens.study import Study
+from cohortlens.study import TABLES, Study
 
 STUDY = Study()
 
 
-def _raw(spark: SparkSession, folder: str, tables=("patients", "encounters", "diagnoses", "injections", "visual_acuity")):
+def _raw(spark: SparkSession, folder: str, tables=TABLES):
     return load_extract(spark, folder, tables)
 
 
@@ -26,10 +26,20 @@ def _raw(spark: SparkSession, folder: str, tables=("patients", "encounters", "di
 COHORT_TABLES = ("patients", "diagnoses", "injections", "visual_acuity")
 
 
-def _curated(spark, folder, study=STUDY, tables=("patients", "encounters", "diagnoses", "injections", "visual_acuity")):
+def _curated(spark, folder, study=STUDY, tables=TABLES):
     return K.curate_all(_raw(spark, folder, tables), study, persist=materialize)
 
 
+def _curated_alone(spark, folder, table):
+    """One curated table, not written anywhere."""
+    return K.curate_all(_raw(spark, folder, ("patients", table)), STUDY)[table]
+
+
+def _treatment(spark, folder):
+    """The cohort steps that need no acuity."""
+    return C.treatment_parts(_curated(spark, folder, STUDY, ("patients", "diagnoses", "injections")), STUDY)
+
+
 def _parts(spark, folder, study=STUDY):
     return C.cohort_parts(_curated(spark, folder, study, COHORT_TABLES), study)
 
@@ -45,19 +55,19 @@ def curate_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_diagnoses(spark, folder):
-    return _curated(spark, folder, STUDY, ("patients", "diagnoses"))["diagnoses"]
+    return _curated_alone(spark, folder, "diagnoses")
 
 
 def curate_encounters(spark, folder):
-    return _curated(spark, folder, STUDY, ("patients", "encounters"))["encounters"]
+    return _curated_alone(spark, folder, "encounters")
 
 
 def curate_injections(spark, folder):
-    return _curated(spark, folder, STUDY, ("patients", "injections"))["injections"]
+    return _curated_alone(spark, folder, "injections")
 
 
 def curate_acuity(spark, folder):
-    return _curated(spark, folder, STUDY, ("patients", "visual_acuity"))["visual_acuity"]
+    return _curated_alone(spark, folder, "visual_acuity")
 
 
 def quarantine_orphans(spark, folder):
@@ -72,23 +82,23 @@ def curation_stats(spark, folder):
 # Cohort ---------------------------------------------------------------------------------------
 
 def first_diagnosis(spark, folder):
-    return _parts(spark, folder)["first_diagnosis"]
+    return C.first_diagnosis(_curated_alone(spark, folder, "diagnoses"), STUDY)
 
 
 def index_event(spark, folder):
-    return _parts(spark, folder)["index_event"]
+    return _treatment(spark, folder)["index_event"]
 
 
 def index_treatment(spark, folder):
-    return _parts(spark, folder)["index_treatment"].select("patient_id", "index_date", "treatment")
+    return _treatment(spark, folder)["index_treatment"].select("patient_id", "index_date", "treatment")
 
 
 def washout(spark, folder):
-    return _parts(spark, folder)["washout"]
+    return _treatment(spark, folder)["washout"]
 
 
 def index_demographics(spark, folder):
-    return _parts(spark, folder)["index_demographics"]
+    return _treatment(spark, folder)["index_demographics"]
 
 
 def baseline_measure(spark, folder):
@@ -104,7 +114,7 @@ def time_to_event(spark, folder):
 
 
 def exposure_count(spark, folder):
-    return _parts(spark, folder)["exposure_count"]
+    return _treatment(spark, folder)["exposure_count"]
 
 
 def outcome_change(spark, folder):
@@ -139,30 +149,33 @@ def _findings(spark, folder, with_examples=True):
     return Qa.findings(_raw(spark, folder), STUDY, with_examples=with_examples)
 
 
-def _rule(rule):
+def _rule(rule, *tables):
+    """The query of one rule, which reads only ``tables`` (all five if none is given)."""
     def run(spark, folder):
         from cohortlens.operators import quality as Qa
-        return Qa.rule_rows(_findings(spark, folder, with_examples=False), rule)
+        found = Qa.findings(_raw(spark, folder, tables or TABLES), STUDY, with_examples=False, only=(rule,))
+        return Qa.rule_rows(found, rule)
     run.__name__ = f"qc_{rule}"
     run.__doc__ = f"Graded findings of the {rule} rule on the raw extract."
     return run
 
 
 qc_missing_patient_id = _rule("missing_patient_id")
-qc_missing_birth_date = _rule("missing_birth_date")
-qc_missing_sex = _rule("missing_sex")
-qc_duplicate_records = _rule("duplicate_records")
+qc_missing_birth_date = _rule("missing_birth_date", "patients")
+qc_missing_sex = _rule("missing_sex", "patients")
+qc_duplicate_records = _rule("duplicate_records", "patients", "injections", "visual_acuity", "encounters")
 qc_orphan_encounters = _rule("orphan_encounters")
 qc_unparseable_dates = _rule("unparseable_dates")
-qc_treatment_before_diagnosis = _rule("treatment_before_diagnosis")
-qc_diagnosis_before_birth = _rule("diagnosis_before_birth")
-qc_va_out_of_range = _rule("va_out_of_range")
-qc_followup_beyond_cutoff = _rule("followup_beyond_data_cutoff")
-qc_implausible_age = _rule("implausible_age")
+qc_treatment_before_diagnosis = _rule("treatment_before_diagnosis", "diagnoses", "injections")
+qc_diagnosis_before_birth = _rule("diagnosis_before_birth", "patients", "diagnoses")
+qc_va_out_of_range = _rule("va_out_of_range", "visual_acuity")
+qc_followup_beyond_cutoff = _rule("followup_beyond_data_cutoff", "visual_acuity", "injections", "encounters")
+qc_implausible_age = _rule("implausible_age", "patients")
 
 
 def qc_schema_drift(spark, folder):
-    return _findings(spark, folder, with_examples=False).where("rule = 'schema_drift'").drop("examples")
+    from cohortlens.operators import quality as Qa
+    return Qa.findings(_raw(spark, folder), STUDY, with_examples=False, only=("schema_drift",)).drop("examples")
 
 
 def qc_findings(spark, folder):

@@ -48,6 +48,15 @@ def _cohort(spark, folder, study=STUDY):
     return C.assemble_cohort(_parts(spark, folder, study), study)
 
 
+def _reported(df, report, write="write_report"):
+    """``df``, worked out once and also written as a report or as metadata of a new run."""
+    from cohortlens.plans.study_run import new_run_id
+    from cohortlens.sources import layers as L
+    saved = materialize(df, report)
+    getattr(L, write)(saved, _work(df.sparkSession, "run"), new_run_id(), report)
+    return saved
+
+
 # Curation -------------------------------------------------------------------------------------
 
 def curate_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,11 +81,13 @@ def curate_acuity(spark, folder):
 
 def quarantine_orphans(spark, folder):
     raw = _raw(spark, folder, ("patients", "encounters"))
-    return K.quarantine_orphans(raw["encounters"], K.curate_patients(raw["patients"]), STUDY)
+    return _reported(K.quarantine_orphans(raw["encounters"], K.curate_patients(raw["patients"]), STUDY), "quarantine", "write_metadata")
 
 
 def curation_stats(spark, folder):
-    return K.curation_stats(_raw(spark, folder), STUDY)
+    raw = _raw(spark, folder)
+    curated = K.curate_all(raw, STUDY, persist=materialize)  # counted and matched against several times
+    return _reported(K.curation_stats(raw, STUDY, curated), "curation_stats", "write_metadata")
 
 
 # Cohort ---------------------------------------------------------------------------------------
@@ -135,7 +146,7 @@ def age_band(spark, folder):
 
 def attrition(spark, folder):
     curated = _curated(spark, folder, STUDY, COHORT_TABLES)
-    return C.attrition(curated, C.build_cohort(curated, STUDY), STUDY)
+    return _reported(C.attrition(curated, C.build_cohort(curated, STUDY), STUDY), "attrition")
 
 
 def improvement_by_drug(spark, folder):
@@ -179,7 +190,7 @@ def qc_schema_drift(spark, folder):
 
 
 def qc_findings(spark, folder):
-    return _findings(spark, folder)
+    return _reported(_findings(spark, folder), "findings")
 
 
 def qc_examples(spark, folder):
@@ -188,7 +199,7 @@ def qc_examples(spark, folder):
 
 def qc_gate(spark, folder):
     from cohortlens.operators import quality as Qa
-    return Qa.gate(_findings(spark, folder, with_examples=False))
+    return Qa.gate(_reported(_findings(spark, folder), "findings"))
 
 
 def delivery_quality(spark, folder):
@@ -241,13 +252,13 @@ def analysis_design(spark, folder):
 
 def table_one(spark, folder):
     from cohortlens.operators import effects as E
-    return E.table_one(_design(spark, folder))
+    return _reported(E.table_one(_design(spark, folder)), "table_one")
 
 
 def table_one_unrounded(spark, folder):
     """Table 1 per drug with full precision."""
     from cohortlens.operators import effects as E
-    return E.table_one_unrounded(_design(spark, folder)).withColumnRenamed("arm", "treatment")
+    return _reported(E.table_one_unrounded(_design(spark, folder)).withColumnRenamed("arm", "treatment"), "table_one_unrounded")
 
 
 def retention_by_baseline_quartile(spark, folder):
@@ -299,7 +310,7 @@ def bootstrap_effects(spark, folder):
 
 def kaplan_meier(spark, folder):
     from cohortlens.operators import survival as V
-    return V.kaplan_meier(_design(spark, folder))
+    return _reported(V.kaplan_meier(_design(spark, folder)), "km_curve")
 
 
 def cumulative_incidence(spark, folder):
@@ -341,8 +352,8 @@ def read_extract(spark, folder):
 
 
 def land_raw(spark, folder):
-    from cohortlens.sources.extract import land_raw as land
-    return land(spark, _raw(spark, folder), _work(spark, "raw"))
+    from cohortlens.plans.study_run import land_with_audit, new_run_id
+    return land_with_audit(spark, _raw(spark, folder), _work(spark, "run"), STUDY, new_run_id())[0]
 
 
 def table_preflight(spark, folder):

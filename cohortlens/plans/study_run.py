@@ -19,7 +19,6 @@ from cohortlens.operators import quality as Qa
 from cohortlens.operators.intake import table_preflight
 from cohortlens.session import materialize
 from cohortlens.sources import layers as L
-from cohortlens.sources.extract import CSV_WRITE
 from cohortlens.sources.extract import land_raw
 from cohortlens.study import TABLES, Study
 
@@ -35,12 +34,19 @@ def _count_map(df: DataFrame, key: str, value: str) -> dict:
     return {r[key]: r[value] for r in df.collect()}
 
 
+def land_with_audit(spark: SparkSession, tables: dict[str, DataFrame], root: str, study: Study,
+                    run_id: str) -> tuple[DataFrame, dict[str, int]]:
+    """Land the raw tables and record what was landed; returns the proof and the rows per table."""
+    landed = materialize(land_raw(spark, tables, L.layer(root, "raw")), "landed")
+    counts = _count_map(landed, "table_name", "rows_landed")
+    L.append_audit(L.audit_rows(spark, run_id, "land", tables, counts, study), root)
+    return landed, counts
+
+
 def validate_and_curate(spark: SparkSession, tables: dict[str, DataFrame], root: str, study: Study,
                         run_id: str) -> dict:
     """Land, grade and (unless the gate fails) curate. Returns the pieces later stages need."""
-    landed = land_raw(spark, tables, L.layer(root, "raw"))
-    land_counts = _count_map(landed, "table_name", "rows_landed")
-    L.append_audit(L.audit_rows(spark, run_id, "land", tables, land_counts, study), root)
+    landed, land_counts = land_with_audit(spark, tables, root, study, run_id)
     found = materialize(Qa.findings(tables, study), "findings")
     gate_df = Qa.gate(found)
     out = {"landed": landed, "land_counts": land_counts, "findings": found, "gate_df": gate_df,
@@ -55,10 +61,9 @@ def validate_and_curate(spark: SparkSession, tables: dict[str, DataFrame], root:
     cur_counts = _count_map(written.groupBy("table_name").agg(F.sum("n_rows").alias("n")), "table_name", "n")
     L.append_audit(L.audit_rows(spark, run_id, "curate", curated, cur_counts, study), root)
     quarantine = K.quarantine_orphans(tables["encounters"], curated["patients"], study)
-    q_path = L.layer(root, "metadata", "quarantine", run_id)
-    quarantine.write.mode("errorifexists").options(**CSV_WRITE).csv(q_path)
+    L.write_metadata(quarantine, root, run_id, "quarantine")
     stats = K.curation_stats(tables, study, curated)
-    stats.write.mode("errorifexists").json(L.layer(root, "metadata", "curation_stats", run_id))
+    L.write_metadata(stats, root, run_id, "curation_stats")
     out["reports"]["curation_stats"] = L.write_report(stats, root, run_id, "curation_stats")
     out["reports"]["quarantine"] = L.write_report(quarantine, root, run_id, "quarantine", fmt="csv")
     out.update(curated=curated, curated_counts=cur_counts, written=written)
@@ -136,12 +141,14 @@ def cohort_analyze(spark: SparkSession, root: str, study: Study, run_id: str | N
 
 def run_study(spark: SparkSession, tables: dict[str, DataFrame], root: str, study: Study,
               run_id: str | None = None) -> DataFrame:
-    """The whole run, stage by stage; stops on an intake FAIL, a gate FAIL or an empty cohort."""
+    """The whole run, stage by stage; stops on an intake FAIL, a gate FAIL or an empty cohort. The audit table, the
+    intake report and the latest-run pointer are written even then."""
     run_id = run_id or new_run_id()
     status, n_rows = {}, {}
     reports: dict[str, int] = {}
     pre = table_preflight(spark, tables)
-    n_rows["preflight"] = pre.count()
+    L.append_audit(L.audit_rows(spark, run_id, "preflight", {}, {}, study), root)  # no rows, but readers find the table
+    n_rows["preflight"] = reports["preflight"] = L.write_report(pre, root, run_id, "preflight")
     if pre.where(F.col("status") == "FAIL").count() > 0:
         status["preflight"] = "stopped"
     else:

@@ -1,12 +1,13 @@
 """The storage layers of a study run under one root: raw, curated, analytics, results, metadata.
 
 raw        headered CSV per table, values unchanged (see ``extract.land_raw``)
-curated    Parquet per table, partitioned by site_id, fully replaced on rebuild
-analytics  the published cohort per study id and version, as Parquet and as sorted CSV
+builds     one folder per rebuild: curated/<table>/ in it is plain Parquet, partitioned by site_id
+published  one folder per publication of a study version: analytics/<study id>/<version>/ in it has the
+           cohort as Parquet and as sorted CSV
 
-A rebuild never deletes: every write of a table goes to a new version folder, recorded in the
-table's append-only ``_versions`` log, and readers take the latest version. Replacing a table
-therefore drops vanished partitions from what is read while earlier copies stay on storage.
+A rebuild never deletes. It goes to a new folder, recorded in an append-only ``_versions`` log once all its
+tables are complete, so readers get all tables of the latest rebuild or all of the one before, and each
+folder can be read as it is by any tool. Earlier ones stay on storage.
 results    per-run reports, one folder per run id, never rewritten
 metadata   the append-only run audit, quarantined rows and the latest-run pointer
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from cohortlens.sources.extract import CSV_READ, CSV_WRITE, schema_fingerprint
-from cohortlens.sources.versions import current_version, write_version
+from cohortlens.sources.versions import current_version, new_version, record_version
 from cohortlens.study import DATE_COLUMNS, PROVENANCE_COLUMNS, Study
 
 # Curated schemas, declared so partition values such as "01" stay text and dates stay dates.
@@ -48,24 +49,27 @@ def layer(root: str, name: str, *parts: str) -> str:
 
 
 def write_curated(curated: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each curated table as a new Parquet version partitioned by site_id.
+    """Write the curated tables as Parquet partitioned by site_id, replacing all of an earlier build.
 
     A blank site becomes null so it lands in the null partition rather than disappearing.
     Returns rows written per table and site, counted from what was written.
     """
     spark = next(iter(curated.values())).sparkSession
-    counts = None
+    counts, folder = None, new_version(layer(root, "builds"))
     for name, df in curated.items():
         site = F.when(F.regexp_replace(F.col("site_id"), r"^\s+|\s+$", "") != "", F.col("site_id"))
-        write_version(df.withColumn("site_id", site), layer(root, "curated", name), partition_by="site_id")
-        c = (read_curated_table(spark, root, name).groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        path = f"{folder}/curated/{name}"
+        df.withColumn("site_id", site).write.partitionBy("site_id").parquet(path)
+        c = (spark.read.schema(CURATED_SCHEMAS[name]).parquet(path).groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("table_name"), "site_id", "n_rows"))
         counts = c if counts is None else counts.unionByName(c)
+    record_version(spark, layer(root, "builds"), folder)
     return counts
 
 
 def read_curated_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(CURATED_SCHEMAS[name]).parquet(current_version(spark, layer(root, "curated", name)))
+    return spark.read.schema(CURATED_SCHEMAS[name]).parquet(
+        f"{current_version(spark, layer(root, 'builds'))}/curated/{name}")
 
 
 def read_curated(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -88,20 +92,29 @@ def profile_curated(curated: dict[str, DataFrame]) -> DataFrame:
 def publish_cohort(cohort: DataFrame, root: str, study: Study) -> DataFrame:
     """Save the enriched cohort for one study id and version as Parquet and as sorted headered CSV.
 
-    Both copies are written from the saved Parquet, so they hold the same rows; each publication is
-    a new version of that study version. Returns the rows read back from the Parquet copy.
+    Both copies are written from the saved Parquet, so they hold the same rows, and replace an earlier publication
+    of that study version together. Returns the rows read back from the Parquet copy.
     """
-    base = layer(root, "analytics", study.study_id, study.version)
-    spark = cohort.sparkSession
-    folder = write_version(cohort, f"{base}/parquet")
-    saved = spark.read.parquet(folder)
-    write_version(saved.orderBy("patient_id"), f"{base}/csv", fmt="csv", options=CSV_WRITE)
+    spark, log = cohort.sparkSession, _publications(root, study)
+    folder = new_version(log)
+    cohort.write.parquet(_analytics(folder, study, "parquet"))
+    saved = spark.read.parquet(_analytics(folder, study, "parquet"))
+    saved.orderBy("patient_id").write.options(**CSV_WRITE).csv(_analytics(folder, study, "csv"))
+    record_version(spark, log, folder)
     return saved
 
 
+def _publications(root: str, study: Study) -> str:
+    return layer(root, "published", study.study_id, study.version)
+
+
+def _analytics(folder: str, study: Study, fmt: str) -> str:
+    return f"{folder}/analytics/{study.study_id}/{study.version}/{fmt}"
+
+
 def read_published_csv(spark: SparkSession, root: str, study: Study, schema: StructType) -> DataFrame:
-    base = layer(root, "analytics", study.study_id, study.version)
-    return spark.read.schema(schema).options(**CSV_READ).csv(current_version(spark, f"{base}/csv"))
+    folder = current_version(spark, _publications(root, study))
+    return spark.read.schema(schema).options(**CSV_READ).csv(_analytics(folder, study, "csv"))
 
 
 def write_report(df: DataFrame, root: str, run_id: str, report: str, fmt: str = "json") -> int:
@@ -118,6 +131,15 @@ def write_report(df: DataFrame, root: str, run_id: str, report: str, fmt: str =
         df.sparkSession.read.option("header", "true").csv(path).count()
 
 
+def write_metadata(df: DataFrame, root: str, run_id: str, name: str) -> None:
+    """Write a table about a run under metadata/<name>/<run_id>: quarantined rows as CSV, others as JSON."""
+    path = layer(root, "metadata", name, run_id)
+    if name == "quarantine":
+        df.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
+    else:
+        df.write.mode("errorifexists").json(path)
+
+
 def audit_rows(spark: SparkSession, run_id: str, stage: str, frames: dict[str, DataFrame], counts: dict[str, int],
                study: Study) -> DataFrame:
     rows = [(run_id, stage, name, int(counts[name]),

@@ -1,12 +1,13 @@
 """Storage layers and jobs: exact landing, site partitions, gate blocking, audit and streaming restarts."""
 
+import glob
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from cohortlens.operators import curate as K
-from cohortlens.plans.study_run import run_study, validate_transform
+from cohortlens.plans.study_run import audit_of_run, run_study, validate_transform
 from cohortlens.sources import layers as L
 from cohortlens.sources.extract import land_raw
 from cohortlens.streaming.arrivals import read_latest, run_arrivals
@@ -41,6 +42,18 @@ def test_curated_layer_round_trip_and_full_rebuild(spark):
     assert {r["site_id"] for r in back["patients"].collect()} == {"01"}
     assert back["patients"].where("site_id = '01'").count() == 3
     assert dict(back["injections"].dtypes)["injection_date"] == "date"
+    newest = max(glob.glob(f"{root}/builds/v-*"))
+    assert spark.read.parquet(f"{newest}/curated/patients").count() == 3  # a plain read gives the rebuild's rows only
+
+
+def test_an_intake_failure_leaves_an_audit_and_a_report(spark):
+    root, tables = scratch(), clean_registry(spark)
+    tables["patients"] = tables["patients"].drop("birth_date")
+    stages = {r["stage"]: r["status"] for r in run_study(spark, tables, root, STUDY, "run-x").collect()}
+    assert stages["preflight"] == "stopped" and stages["land"] == "skipped"
+    assert audit_of_run(spark, tables, root, STUDY).count() == 0
+    assert spark.read.json(f"{root}/results/run-x/preflight").where("status = 'FAIL'").count() == 1
+    assert L.latest_run(spark, root) is not None
 
 
 def test_gate_failure_writes_findings_but_no_curated_rows(spark):
@@ -50,7 +63,7 @@ def test_gate_failure_writes_findings_but_no_curated_rows(spark):
     rows = {r["table_name"]: r for r in validate_transform(spark, tables, root, STUDY).collect()}
     assert {r["gate"] for r in rows.values()} == {"FAIL"}
     assert all(r["rows_curated"] == 0 for r in rows.values())
-    assert not os.path.exists(f"{root}/curated")
+    assert not glob.glob(f"{root}/**/curated", recursive=True)
     assert len(os.listdir(f"{root}/results")) == 1
 
 

@@ -71,6 +71,7 @@ class ReplicateFits:
     terms: list[str]
     n: int
     needed: str | None = None  # a term that a replicate's data must determine
+    draw: Callable[[np.ndarray, np.ndarray], np.ndarray] = draws
     coef: np.ndarray = field(init=False)
     good: np.ndarray = field(init=False)
 
@@ -86,7 +87,7 @@ class ReplicateFits:
         """Log-likelihood, gradient and information of the open replicates, one after the other."""
         todo = np.flatnonzero(self.open)
         x, y = _matrix(rows, self.terms), rows[self.y].to_numpy()[:, None]
-        w, tried = draws(rows["patient"].to_numpy(), todo), (self.coef + self.step)[todo]
+        w, tried = self.draw(rows["patient"].to_numpy(), todo), (self.coef + self.step)[todo]
         eta, p = x @ tried.T, _risk(x, tried)
         i, j = np.triu_indices(len(self.terms))
         loglik = (w * (y * eta - np.logaddexp(0, eta))).sum(0)
@@ -134,6 +135,11 @@ class ReplicateFits:
         return bool(self.open[at])
 
 
+def once(patients: np.ndarray, replicates: np.ndarray) -> np.ndarray:
+    """Every patient as it is, for models that are fitted on the patients themselves."""
+    return np.ones((len(patients), len(replicates)))
+
+
 def fit_replicates(frame: DataFrame, models: list[ReplicateFits], max_iter: int = 60) -> None:
     """Fit all models on all replicates, with one pass over ``frame`` per step."""
     columns = sorted({c for m in models for c in [m.y, *m.terms]} - {INTERCEPT})

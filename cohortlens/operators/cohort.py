@@ -148,15 +148,19 @@ def cohort_parts(curated: dict[str, DataFrame], study: Study) -> dict[str, DataF
                     "outcome_change": outcome_change(measures, study), "time_to_event": time_to_event(measures, study)}
 
 
-def assemble_cohort(parts: dict[str, DataFrame], study: Study) -> DataFrame:
-    """Eligible patients: adult and under the upper age, sex known, new users, both measures present."""
-    demo = parts["index_demographics"]
-    j = (demo.join(parts["outcome_change"], "patient_id", "inner")
+def assemble_cohort(parts: dict[str, DataFrame], study: Study, with_followup: bool = True) -> DataFrame:
+    """Eligible patients: adult and under the upper age, sex known, new users, both measures present. Without
+    ``with_followup``, those who lack only the 12-month measurement too, their outcomes null."""
+    demo, change = parts["index_demographics"], parts["outcome_change"]
+    if not with_followup:
+        change = parts["baseline_measure"].select("patient_id", "baseline_logmar").join(
+            change.drop("baseline_logmar"), "patient_id", "left")
+    j = (demo.join(change, "patient_id", "inner")
          .join(parts["exposure_count"], "patient_id", "left")
          .join(parts["time_to_event"], "patient_id", "left"))
     keep = ((F.col("age_at_index") >= study.min_age) & (F.col("age_at_index") < study.max_age)
             & F.col("sex").isNotNull() & (F.col("has_prior_use") == 0)
-            & F.col("baseline_logmar").isNotNull() & F.col("followup_logmar").isNotNull())
+            & F.col("baseline_logmar").isNotNull() & (F.col("followup_logmar").isNotNull() | F.lit(not with_followup)))
     return j.where(keep).select(
         *[F.col(c) for c in COHORT_COLUMNS if c != "injection_count_yr1"],
         F.coalesce("injection_count_yr1", F.lit(0)).cast("long").alias("injection_count_yr1"),

@@ -48,8 +48,8 @@ def analysis_set(cohort: DataFrame, study: Study) -> DataFrame:
     return cohort.where(cond)
 
 
-def build_design(cohort: DataFrame, study: Study) -> Design:
-    """Materialise the wide design of the analysis set of ``cohort`` (the enriched cohort)."""
+def build_design(cohort: DataFrame, study: Study, keep: tuple[str, ...] = ()) -> Design:
+    """Materialise the wide design of the analysis set of ``cohort`` (the enriched cohort), with the columns ``keep``."""
     aset = analysis_set(cohort, study)
     cats = [c for c in study.categorical if c in cohort.columns and c in study.covariates]
     numeric = [c for c in study.covariates if c in cohort.columns and c not in cats]
@@ -66,7 +66,7 @@ def build_design(cohort: DataFrame, study: Study) -> Design:
                 indicators.append(name)
             ind_cols.append(F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0).alias(name))
     exposed = F.when(F.col("treatment") != F.lit(study.reference_drug), 1).otherwise(0).cast("int")
-    extra = [c for c in ("injection_count_yr1", "logmar_change", "time_to_event_days", "event_observed", "site_id") if c in cohort.columns]
+    extra = [c for c in ("injection_count_yr1", "logmar_change", "time_to_event_days", "event_observed", "site_id", *keep) if c in cohort.columns]
     frame = aset.select(
         "patient_id", "treatment", exposed.alias("exposed"), F.col("improved_12mo").cast("int").alias("improved_12mo"),
         *[F.col(c).cast("double").alias(c) for c in numeric],

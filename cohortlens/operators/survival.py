@@ -27,7 +27,12 @@ def day_counts(surv: DataFrame, group: str = "treatment") -> DataFrame:
 
 def kaplan_meier(design: Design, group: str = "treatment") -> DataFrame:
     """Per arm and observed day: at risk, events, censored and the product-limit survival."""
-    c = day_counts(survival_input(design), group)
+    return product_limit(survival_input(design), group)
+
+
+def product_limit(patients: DataFrame, group: str = "treatment") -> DataFrame:
+    """The Kaplan-Meier curves of ``patients`` (``time_to_event_days`` and ``event_observed``), one per ``group``."""
+    c = day_counts(patients, group)
     later = Window.partitionBy(group).orderBy(F.col("days").desc()).rowsBetween(Window.unboundedPreceding, 0)
     upto = Window.partitionBy(group).orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
     c = c.withColumn("n_at_risk", F.sum("n_total").over(later))
@@ -59,6 +64,20 @@ def cumulative_incidence(km: DataFrame, study: Study) -> DataFrame:
                     F.when(ok, F.lit(1.0) - upper).alias("ci_low"), F.when(ok, F.lit(1.0) - lower).alias("ci_high"))
 
 
+def incidence_curves(cohort: DataFrame, study: Study) -> DataFrame:
+    """Cumulative incidence with its band and the numbers at risk per arm and day, from a published cohort alone.
+
+    Each arm starts with a row for day 0, when all its patients are at risk and none has improved."""
+    patients = cohort.where("improved_12mo is not null and baseline_logmar is not null and time_to_event_days > 0")
+    km = product_limit(patients)
+    curve = km.drop("survival").join(cumulative_incidence(km, study), ["treatment", "days"])
+    none, start = F.lit(0).cast("long"), F.lit(0.0)
+    first = km.groupBy("treatment").agg(F.lit(0).alias("days"), F.max("n_at_risk").alias("n_at_risk")).select(
+        "treatment", "days", "n_at_risk", none.alias("n_events"), none.alias("n_censored"), start.alias("cum_incidence"),
+        start.alias("ci_low"), start.alias("ci_high"))
+    return first.unionByName(curve)
+
+
 def risk_table(design: Design, study: Study) -> DataFrame:
     """Patients still at risk per arm at each listed day (0 where none remain)."""
     c = day_counts(survival_input(design))

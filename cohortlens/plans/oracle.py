@@ -445,6 +445,21 @@ SELECT count(*) AS n_rules_evaluated, count(*) FILTER (WHERE status = 'PASS') AS
        coalesce(list_sort(list_distinct(list(rule) FILTER (WHERE status = 'FAIL'))), []::VARCHAR[]) AS failed_rules
 FROM f"""
 
+LOAD_VOLUME_CHECK = """
+WITH loads AS (
+  SELECT 'patients' t, site_id, delivery_id FROM patients UNION ALL SELECT 'encounters', site_id, delivery_id FROM encounters
+  UNION ALL SELECT 'diagnoses', site_id, delivery_id FROM diagnoses UNION ALL SELECT 'injections', site_id, delivery_id FROM injections
+  UNION ALL SELECT 'visual_acuity', site_id, delivery_id FROM visual_acuity),
+completed AS (SELECT delivery_id, min(arrived_at) loaded_at FROM landing_files
+  WHERE regexp_matches(object_key, '(^|/)(_COMPLETE|_SUCCESS)$') GROUP BY 1),
+counted AS (SELECT l.site_id, l.delivery_id, n.t table_name, loaded_at, count(*) FILTER (l.t = n.t) n_rows
+  FROM loads l JOIN completed USING (delivery_id), (SELECT DISTINCT t FROM loads) n GROUP BY ALL)
+SELECT *, n_rows / nullif(prior_mean, 0) ratio FROM (
+SELECT c.*, count(p.n_rows) n_prior, avg(p.n_rows) prior_mean FROM counted c LEFT JOIN counted p ON p.site_id = c.site_id AND p.table_name = c.table_name
+  AND (p.loaded_at, p.delivery_id) < (c.loaded_at, c.delivery_id)
+GROUP BY ALL)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "standardize_dates": STANDARDIZE_DATES, "standardize_codes": STANDARDIZE_CODES, "standardize_sex": STANDARDIZE_SEX,
     "standardize_acuity": STANDARDIZE_ACUITY, "acuity_letters": ACUITY_LETTERS,
@@ -452,7 +467,7 @@ ORACLE_SQL: dict[str, str] = {
     "curate_injections": CURATE_INJECTIONS, "curate_acuity": CURATE_ACUITY, "quarantine_orphans": QUARANTINE_ORPHANS,
     "first_diagnosis": FIRST_DIAGNOSIS, "index_event": INDEX_EVENT, "index_treatment": INDEX_TREATMENT,
     "washout": WASHOUT, "index_demographics": INDEX_DEMOGRAPHICS, "baseline_measure": BASELINE_MEASURE,
-    "followup_measure": FOLLOWUP_MEASURE, "time_to_event": TIME_TO_EVENT, "exposure_count": EXPOSURE_COUNT,
+    "followup_measure": FOLLOWUP_MEASURE, "time_to_event": TIME_TO_EVENT, "exposure_count": EXPOSURE_COUNT, "load_volume_check": LOAD_VOLUME_CHECK,
     "outcome_change": OUTCOME_CHANGE, "cohort": COHORT, "improvement_by_drug": IMPROVEMENT_BY_DRUG,
     "site_volume_tertile": SITE_VOLUME_TERTILE, "age_band": AGE_BAND, "attrition": ATTRITION,
     "qc_missing_patient_id": QC_MISSING_PATIENT_ID, "qc_missing_birth_date": QC_MISSING_BIRTH_DATE,

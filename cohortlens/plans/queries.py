@@ -308,6 +308,25 @@ def bootstrap_effects(spark, folder):
     return effects(_design(spark, folder), STUDY)
 
 
+def missing_outcome_sensitivity(spark, folder):
+    """The effect under different assumptions about patients without a 12-month measurement."""
+    from cohortlens.operators import design as D
+    from cohortlens.operators.sensitivity import missing_outcome_sensitivity as sensitivity
+    parts = _parts(spark, folder)
+    completers = D.build_design(C.enrich_cohort(materialize(C.assemble_cohort(parts, STUDY), "cohort"), STUDY), STUDY)
+    eligible = materialize(C.assemble_cohort(parts, STUDY, with_followup=False), "eligible")
+    return sensitivity(completers, eligible, STUDY)
+
+
+def published_cohort_curves(spark, folder):
+    """Event curves with bands and numbers at risk, from the published CSV alone."""
+    from cohortlens.operators import survival as V
+    from cohortlens.sources import layers as L
+    root = _work(spark, "layers")
+    schema = L.publish_cohort(_enriched(spark, folder), root, STUDY).schema
+    return _reported(V.incidence_curves(L.read_published_csv(spark, root, STUDY, schema), STUDY), "incidence_curves")
+
+
 def kaplan_meier(spark, folder):
     from cohortlens.operators import survival as V
     return _reported(V.kaplan_meier(_design(spark, folder)), "km_curve")
@@ -371,6 +390,12 @@ def delivery_gate(spark, folder):
     return gate(read_table(spark, folder, "landing_files"), _raw(spark, folder), STUDY)
 
 
+def load_volume_check(spark, folder):
+    """Rows of each completed load beside the site's earlier loads."""
+    from cohortlens.operators.intake import load_volume_check as check
+    return check(read_table(spark, folder, "landing_files"), _raw(spark, folder))
+
+
 def write_curated(spark, folder):
     from cohortlens.sources import layers as L
     return L.write_curated(_curated(spark, folder), _work(spark, "layers"))

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
@@ -39,6 +39,8 @@ MAX_FREQUENT = 1 << 20  # the frequent tokens sent to every task; more count as
 SMALL = 6  # sets below 2**SMALL tokens have one class
 FILTER_WORDS = 1 << 17
 SIZE_CLASSES = 25  # sizes of one class differ by a 25th of their logarithm, about 4%
+TEXT_BYTES = 1 << 18  # text that a task works on at a time
+KEYS_BEFORE = 4
 BANDS, STEPS = 3, 32  # frequent tokens have BANDS * STEPS tiers, by the logarithm of their count
 
 
@@ -151,7 +153,7 @@ def _members(docs: DataFrame, shingle: int) -> DataFrame:
         return counts.astype(np.int8) if counts.max() < 128 else None
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=TEXT_BYTES):
             sets = [s for s, _ in token_sets(batch.column("text"), shingle)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -171,7 +173,7 @@ def frequent_tokens(docs: DataFrame, shingle: int, least: int = 10) -> tuple[np.
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=TEXT_BYTES):
             words = Words(batch.column("text"), lower=True)
             held += [words.hashes, words.windows(shingle)[0]]
             size += 2 * len(words.hashes)
@@ -196,7 +198,7 @@ def _keys(docs: DataFrame, shingle: int, percent: int, frequent: tuple[np.ndarra
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = Frequent(*known.value)
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=TEXT_BYTES):
             sets = [s for s in token_sets(batch.column("text"), shingle, common) if len(s[0])]
             if sets:
                 keys, lost = zip(*(prefix_keys(tokens, tiers, percent) for tokens, tiers in sets), strict=True)
@@ -218,7 +220,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
     wanted = ids.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(mask).alias("bits"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=TEXT_BYTES):
             sets = [s.view(np.int64) for s, _ in token_sets(batch.column("text"), shingle)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
                                              ["doc_id", "tokens"])
@@ -253,17 +255,24 @@ def _similar(docs: DataFrame, members: DataFrame, pairs: DataFrame, shingle: int
 def _still_apart(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of documents that share a key, aren't connected yet and may be similar. One
     of the two is apart from the centre of the key. It is sent to the size classes of its possible
-    partners only."""
+    partners only.
+
+    Near copies share many keys. Each entry knows the keys just before it in its document, and two entries
+    that both follow a shared key make no pair again. The first of the keys that a pair shares still does."""
+    order = Window.partitionBy("doc_id").orderBy("lost", "key")
+    placed = placed.withColumn("earlier", F.array_compact(F.array(*(F.lag("key", k).over(order) for k in range(1, KEYS_BEFORE + 1)))))
     size_class = F.floor(F.log("n") * SIZE_CLASSES)
     least, most = F.col("m") * percent / 100 - 0.5, F.col("m") * 100 / percent + 0.5
     apart = (placed.where("root <> centre_root")
-             .select("key", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("lost").alias("gone"), F.col("root").alias("p"))
+             .select("key", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("lost").alias("gone"), F.col("root").alias("p"),
+                     F.col("earlier").alias("before"))
              .withColumn("size", F.explode(F.sequence(F.floor(F.log(least) * SIZE_CLASSES), F.floor(F.log(most) * SIZE_CLASSES))))
              .where(_enough(F.col("m") - F.col("gone"), F.col("m"), F.exp(F.col("size") / SIZE_CLASSES) - 1, percent)))
     others = placed.where("doc_id <> centre").withColumn("size", size_class)
     common = F.least(F.col("m") - F.col("gone"), F.col("n") - F.col("lost"))
     return (apart.join(others, ["key", "size"])
-            .where((F.col("p") != F.col("root")) & _enough(common, F.col("m"), F.col("n"), percent))
+            .where((F.col("p") != F.col("root")) & _enough(common, F.col("m"), F.col("n"), percent)
+                   & ~F.arrays_overlap("before", "earlier"))
             .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct())
 
 
@@ -279,10 +288,13 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     members = _members(docs, shingle)
     first = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     keys = materialize(_keys(docs, shingle, percent, frequent_tokens(docs, shingle)), "prefix-keys")
-    several = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where(
-        "low < high").select("key")
-    # from here on, the smallest id of each node stands for it
-    shared = materialize(keys.join(several, "key").distinct().join(first, "node").select("key", "doc_id", "n", "lost"), "shared-keys")
+    # Keys with the same nodes, such as all those of one passage, are one key from here on: its nodes meet once. If the
+    # hash ever takes different ones for equal, their nodes meet as well, which only costs time.
+    several = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("all")).where(
+        "low < high").select("key", F.xxhash64("low", "high", "all").alias("nodes"))
+    merged = keys.join(several, "key").groupBy(F.col("nodes").alias("key"), "node").agg(F.max("n").alias("n"), F.min("lost").alias("lost"))
+    # the smallest id of each node stands for it
+    shared = materialize(merged.join(first, "node").select("key", "doc_id", "n", "lost"), "shared-keys")
     centres = shared.groupBy("key").agg(F.min("doc_id").alias("centre"))
     placed = materialize(shared.join(centres, "key"), "placed-keys")
 

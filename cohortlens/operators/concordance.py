@@ -24,21 +24,21 @@ from cohortlens.operators.cox import fit_cox, cox_input, full_terms, linear_scor
 from cohortlens.operators.design import Design
 from cohortlens.study import Study
 
-_WITHIN = StructType([StructField("b", DoubleType()), StructField("concordant", DoubleType()),
-                      StructField("tied", DoubleType())])
+_WITHIN = StructType([StructField("b", DoubleType()), StructField("concordant", LongType()),
+                      StructField("tied", LongType())])
 
 
 def _within_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     """Concordant and tied pair counts among the (score, day) cells of one bucket."""
     ev = pdf[pdf["n_ev"] > 0]
-    conc = tied = 0.0
+    conc = tied = 0
     if len(ev):
-        r_ev, t_ev, w_ev = ev["r"].to_numpy(), ev["t"].to_numpy(), ev["n_ev"].to_numpy().astype(float)
+        r_ev, t_ev, w_ev = ev["r"].to_numpy(), ev["t"].to_numpy(), ev["n_ev"].to_numpy()
         for u, cell in pdf.groupby("t"):
             order = np.argsort(cell["r"].to_numpy(), kind="stable")
             r_u = cell["r"].to_numpy()[order]
-            tot = np.concatenate([[0.0], np.cumsum(cell["n"].to_numpy()[order].astype(float))])
-            cen = np.concatenate([[0.0], np.cumsum((cell["n"] - cell["n_ev"]).to_numpy()[order].astype(float))])
+            tot = np.concatenate([[0], np.cumsum(cell["n"].to_numpy()[order])])
+            cen = np.concatenate([[0], np.cumsum((cell["n"] - cell["n_ev"]).to_numpy()[order])])
             later = t_ev < u          # every row of day u is comparable with these events
             same = t_ev == u          # only censored rows of day u are
             for mask, cum in ((later, tot), (same, cen)):
@@ -46,8 +46,8 @@ def _within_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
                     continue
                 lo = np.searchsorted(r_u, r_ev[mask], side="left")
                 hi = np.searchsorted(r_u, r_ev[mask], side="right")
-                conc += float(np.sum(w_ev[mask] * cum[lo]))
-                tied += float(np.sum(w_ev[mask] * (cum[hi] - cum[lo])))
+                conc += int(np.sum(w_ev[mask] * cum[lo]))
+                tied += int(np.sum(w_ev[mask] * (cum[hi] - cum[lo])))
     return pd.DataFrame({"b": [float(pdf["b"].iloc[0])], "concordant": [conc], "tied": [tied]})
 
 
@@ -71,8 +71,8 @@ def concordance_counts(scores: DataFrame, cells_per_bucket: int = 50_000, max_bu
     if not days:
         return {"n_comparable": 0, "n_concordant": 0, "n_discordant": 0, "n_tied_risk": 0}
     di = {d: k for k, d in enumerate(days)}
-    n = np.zeros((B, len(days)))
-    ne = np.zeros((B, len(days)))
+    n = np.zeros((B, len(days)), dtype=np.int64)  # pairs are counted in whole numbers throughout
+    ne = np.zeros((B, len(days)), dtype=np.int64)
     for h in hist:
         n[int(h["b"]), di[int(h["t"])]] += h["n"]
         ne[int(h["b"]), di[int(h["t"])]] += h["n_ev"]
@@ -81,15 +81,14 @@ def concordance_counts(scores: DataFrame, cells_per_bucket: int = 50_000, max_bu
     later = np.flip(np.cumsum(np.flip(n, 1), 1), 1) - n
     partners = later + cens                                   # per bucket and day
     total_partners = partners.sum(0)
-    comparable = float((ne.sum(0) * total_partners).sum())
+    comparable = int((ne.sum(0) * total_partners).sum())
     below = np.cumsum(partners, 0) - partners                 # partners in lower buckets
-    cross = float((ne * below).sum())
+    cross = int((ne * below).sum())
     within = bucketed.groupBy("b").applyInPandas(_within_bucket, _WITHIN).agg(
         F.sum("concordant").alias("c"), F.sum("tied").alias("t")).first()
-    conc = cross + float(within["c"] or 0.0)
-    tied = float(within["t"] or 0.0)
-    return {"n_comparable": int(round(comparable)), "n_concordant": int(round(conc)),
-            "n_discordant": int(round(comparable - conc - tied)), "n_tied_risk": int(round(tied))}
+    conc = cross + (within["c"] or 0)
+    tied = within["t"] or 0
+    return {"n_comparable": comparable, "n_concordant": conc, "n_discordant": comparable - conc - tied, "n_tied_risk": tied}
 
 
 def cox_concordance(design: Design, study: Study) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from cohortlens.functions.quantiles import exact_quantile
 from cohortlens.operators import cox as X
 from cohortlens.operators import effects as E
 from cohortlens.operators import survival as V
-from cohortlens.operators.concordance import concordance_counts
+from cohortlens.operators.concordance import _within_bucket, concordance_counts
 from cohortlens.operators.design import Design
 from cohortlens.operators.glm import fit_logistic
 from cohortlens.study import Study
@@ -164,6 +165,13 @@ def brute_concordance(t, e, r):
     return comp, conc, tied
 
 
+def test_pairs_stay_whole_beyond_what_doubles_hold():
+    n = 2**27 + 1  # its square is odd and above 2**53
+    cells = pd.DataFrame({"b": [0.0, 0.0, 0.0], "r": [2.0, 1.0, 2.0], "t": [1, 2, 2], "n": [n, n, 3], "n_ev": [n, 0, 0]})
+    found = _within_bucket(cells)
+    assert found["concordant"].tolist() == [n * n] and found["tied"].tolist() == [3 * n]
+
+
 def test_concordance_counts_every_pair_exactly(spark):
     rng = np.random.default_rng(5)
     n = 250

@@ -56,3 +56,11 @@ def test_letters_fall_as_logmar_rises(spark):
     assert one(spark, S.logmar_to_letters, 0.0, "double") == 85.0
     assert one(spark, S.logmar_to_letters, 1.0, "double") == 35.0
     assert one(spark, S.logmar_to_letters, -math.log10(2), "double") == 100.1
+
+
+def test_each_date_layout_is_tried_once(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlens.functions import standardize as S
+    parsed = spark.createDataFrame([("1/2/2020",)], "day string").select(S.parse_date(F.col("day")).alias("day"))
+    assert parsed._jdf.queryExecution().analyzed().toString().lower().count("rlike") == len(S.DATE_LAYOUTS)

@@ -113,3 +113,13 @@ def test_published_csv_keeps_outer_white_space(spark):
     saved = L.publish_cohort(cohort, root, STUDY)
     back = L.read_published_csv(spark, root, STUDY, cohort.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, saved.collect()))
+
+
+def test_keyed_writes_gather_each_delivery(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cohortlens.streaming.arrivals import _keyed_write
+    rows = spark.range(400).select(F.col("id"), (F.col("id") % 5).cast("string").alias("delivery_id")).repartition(8)
+    _keyed_write(rows, str(tmp_path / "out"), "w1")
+    assert len(list((tmp_path / "out").glob("delivery_id=*/*.parquet"))) == 5
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 400

@@ -37,3 +37,18 @@ def test_cohort_with_salting_matches_sql(spark, root):
            for t in ("patients", "encounters", "diagnoses", "injections", "visual_acuity")}
     cohort = C.build_cohort(K.curate_all(raw, study), study)
     assert_same(cohort, duck(folder), COHORT)
+
+
+def test_a_table_without_hot_keys_is_not_grouped_by_its_keys(spark, monkeypatch):
+    from cohortlens.operators import joins as J
+    rows = spark.range(200).selectExpr("concat('k', id % 50) k", "id v")
+    assert {(r["k"], r["_salts"]) for r in J.hot_keys(rows, ["k"], 4, groups=3)} == {(f"k{i}", 1) for i in range(50)}
+    monkeypatch.setattr(J, "heavy_keys", None)  # would fail if called
+    assert J.hot_keys(rows, ["k"], 100) == []
+
+
+def test_rows_are_sorted_by_a_hash_before_their_text_keys(spark):
+    first = keep_first(spark.createDataFrame([("a", 1)], "k string, row_no int"), ["k"])
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line]
+    assert sorts and all("Sort [_w" in line for line in sorts)

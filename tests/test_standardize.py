@@ -64,3 +64,10 @@ def test_each_date_layout_is_tried_once(spark):
     from cohortlens.functions import standardize as S
     parsed = spark.createDataFrame([("1/2/2020",)], "day string").select(S.parse_date(F.col("day")).alias("day"))
     assert parsed._jdf.queryExecution().analyzed().toString().lower().count("rlike") == len(S.DATE_LAYOUTS)
+
+
+def test_a_standardized_value_is_worked_out_once_however_often_it_is_used(spark):
+    raw = spark.createDataFrame([("1/2/2020",), ("pending",)], "day string")
+    typed = S.standardized(raw, day=S.parse_date("day")).where("day is not null and day > '2019-12-31'").selectExpr("day", "day + 1 next")
+    assert typed._jdf.queryExecution().optimizedPlan().toString().lower().count("rlike") == len(S.DATE_LAYOUTS)
+    assert [tuple(map(str, r)) for r in typed.collect()] == [("2020-01-02", "2020-01-03")]

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cohortlens.operators import curate as K
+from cohortlens.plans import queries as Q
 from cohortlens.plans.study_run import audit_of_run, run_study, validate_transform
 from cohortlens.sources import layers as L
 from cohortlens.sources.extract import land_raw
@@ -46,6 +47,16 @@ def test_curated_layer_round_trip_and_full_rebuild(spark):
     assert spark.read.parquet(f"{newest}/curated/patients").count() == 3  # a plain read gives the rebuild's rows only
 
 
+def test_the_curated_layer_is_written_in_one_step(spark, tmp_path, monkeypatch):
+    for name, table in clean_registry(spark).items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    kept, save = [], Q.materialize
+    monkeypatch.setattr(Q, "materialize", lambda df, label="stage": kept.append(label) or save(df, label))
+    written = {r["table_name"]: r["n"] for r in Q.write_curated(spark, str(tmp_path)).groupBy("table_name").agg(F.sum("n_rows").alias("n")).collect()}
+    assert written == {"patients": 3, "encounters": 3, "diagnoses": 3, "injections": 6, "visual_acuity": 6}
+    assert kept == ["curated-patients"]  # no other table is written twice
+
+
 def test_an_intake_failure_leaves_an_audit_and_a_report(spark):
     root, tables = scratch(), clean_registry(spark)
     tables["patients"] = tables["patients"].drop("birth_date")

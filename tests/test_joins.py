@@ -10,6 +10,7 @@ from cohortlens.operators.joins import keep_first, skew_safe_join
 from cohortlens.plans.oracle import COHORT
 from cohortlens.study import Study
 from tests.compare import assert_same, duck
+from tests.extracts import clean_registry
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -52,3 +53,20 @@ def test_rows_are_sorted_by_a_hash_before_their_text_keys(spark):
     plan = first._jdf.queryExecution().executedPlan().toString()
     sorts = [line for line in plan.splitlines() if "Sort [" in line]
     assert sorts and all("Sort [_w" in line for line in sorts)
+
+
+def test_keep_first_passes_over_rows_that_are_not_valid(spark):
+    df = spark.createDataFrame([("a", 1, None), ("a", 3, "late"), ("a", 2, "first"), ("b", 1, None)], "k string, row_no int, v string")
+    assert [tuple(r) for r in keep_first(df, ["k"], valid=df.v.isNotNull()).collect()] == [("a", 2, "first")]
+
+
+def test_curation_sorts_no_table_by_patient_to_match_it(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more patients than fit in a broadcast
+    try:
+        curated = K.curate_all(clean_registry(spark), Study())
+        for table in ("encounters", "diagnoses", "injections", "visual_acuity"):
+            plan = curated[table]._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" not in plan and plan.count("RLIKE(") < 12  # each date is parsed in one place
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cohortlens.operators import curate as K
-from cohortlens.plans import queries as Q
+from cohortlens.plans import queries as Q, study_run
 from cohortlens.plans.study_run import audit_of_run, run_study, validate_transform
 from cohortlens.sources import layers as L
 from cohortlens.sources.extract import land_raw
@@ -134,3 +134,10 @@ def test_keyed_writes_gather_each_delivery(spark, tmp_path):
     _keyed_write(rows, str(tmp_path / "out"), "w1")
     assert len(list((tmp_path / "out").glob("delivery_id=*/*.parquet"))) == 5
     assert spark.read.parquet(str(tmp_path / "out")).count() == 400
+
+
+def test_a_run_writes_each_curated_table_once(spark, monkeypatch):
+    kept, save = [], study_run.materialize
+    monkeypatch.setattr(study_run, "materialize", lambda df, label="stage": kept.append(label) or save(df, label))
+    validate_transform(spark, clean_registry(spark), scratch(), STUDY)
+    assert [label for label in kept if label.startswith("curated-")] == ["curated-patients"]

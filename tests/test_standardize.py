@@ -71,3 +71,20 @@ def test_a_standardized_value_is_worked_out_once_however_often_it_is_used(spark)
     typed = S.standardized(raw, day=S.parse_date("day")).where("day is not null and day > '2019-12-31'").selectExpr("day", "day + 1 next")
     assert typed._jdf.queryExecution().optimizedPlan().toString().lower().count("rlike") == len(S.DATE_LAYOUTS)
     assert [tuple(map(str, r)) for r in typed.collect()] == [("2020-01-02", "2020-01-03")]
+
+
+def test_usual_dates_are_read_without_patterns(spark, monkeypatch):
+    monkeypatch.setattr(S, "DATE_LAYOUTS", ((r"(?!)", "-", (1, 2, 3)),))  # a pattern that nothing matches
+    texts = ["2024-06-05", "05-jUn-2024", "06/05/2024"]
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    assert [str(r["d"]) for r in df.select(S.parse_date("c").alias("d")).collect()] == ["2024-06-05"] * 3
+
+
+def test_texts_that_only_look_like_usual_dates(spark):
+    # Made-up damaged dates: a cast would read some of them.
+    wrong = ["2024-06-5T", "2024-06-5\x01", "+202-06-05", "2024-06-T1", "05-Jux-2024", "0x-Jun-2024", "05-Jun-202 ", "31-Feb-2024",
+             "1 /05/2024", "0:/05/2024", "06/5 /2024", "06/31/2024", "2262-04-12", "21-Sep-1677"]
+    right = {" 5-Jun-2024": "2024-06-05", "2024-06-5 ": "2024-06-05", "13/05/2024": "2024-05-13", "2262-04-11": "2262-04-11",
+             "22-Sep-1677": "1677-09-22"}
+    df = spark.createDataFrame([(t,) for t in [*wrong, *right]], "c string").select("c", S.parse_date("c").cast("string").alias("d"))
+    assert {r["c"]: r["d"] for r in df.collect()} == dict.fromkeys(wrong) | right
